@@ -1,0 +1,28 @@
+"""Staging and the star schema agree with their SQL statement over the shared tables."""
+
+import pytest
+
+from snapfold import jobs
+from snapfold.plans import reference_sql as rsql
+from support import assert_same_rows, data_dir, duck_query
+
+CASES = [
+    ("stage_listings", rsql.STAGED_LISTINGS_SQL),
+    ("seed_district_rules", rsql.SEED_DISTRICT_RULES_SQL),
+    ("current_price_and_district", rsql.CURRENT_PRICE_AND_DISTRICT_SQL),
+    ("rebuild_listing_history", rsql.HISTORY_SQL),
+    ("listing_latest", rsql.LATEST_LISTING_SQL),
+    ("build_dim_property", rsql.DIM_PROPERTY_SQL),
+    ("build_dim_date", rsql.DIM_DATE_SQL),
+    ("fact_latest", rsql.FACT_LATEST_SQL),
+    ("star_join", rsql.STAR_JOIN_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, folder, name, sql):
+    d = data_dir(folder)
+    got = getattr(jobs, name)(spark, d)
+    expected = duck_query(sql, d)
+    assert_same_rows(got, expected)

@@ -9,12 +9,15 @@ defaults here and are exposed by the functions in :mod:`snapfold.plans`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold.operators.latest import latest_per_key
-from snapfold.plans import models, staging
-from snapfold.session import prepare
+from snapfold.operators import calendar
+from snapfold.plans import analytics, models, quality, reports, staging
+from snapfold.session import checkpoint_root, prepare
 from snapfold.sources.seed import seed_lookup
 from snapfold.sources.tables import BRONZE, RULES, read_table
 
@@ -94,3 +97,246 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot fact joined to its property and date dimensions."""
     h = history(spark, data_dir)
     return models.star_join(models.fact_from_history(h), models.dim_property(h), models.dim_date(h))
+
+
+# ---------------------------------------------------------------- defaults
+
+# Query parameters used when a job is run with only a data folder.
+AS_OF_DATE = dt.date(2025, 10, 15)
+REPORT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
+FISCAL_START_MONTH = 7
+COUNTRY = "USA"
+
+
+# ---------------------------------------------------------------- quality
+
+def staging_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze cells staging cannot parse, one row per cell."""
+    return staging.parse_errors(_inputs(spark, data_dir)[0])
+
+
+def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How staged listings got their district."""
+    return staging.district_coverage(*_inputs(spark, data_dir))
+
+
+def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged status and type values outside the accepted lists."""
+    return staging.accepted_value_violations(staged(spark, data_dir))
+
+
+def property_day_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged property-days arriving more than once."""
+    return reports.property_day_duplicates(staged(spark, data_dir))
+
+
+def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with missing or out-of-area coordinates."""
+    return reports.coordinate_outliers(staged(spark, data_dir))
+
+
+def history_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows against history rows per snapshot day."""
+    s = staged(spark, data_dir)
+    return reports.history_bronze_reconciliation(s, models.history_from_staged(s))
+
+
+def fact_dim_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows lacking a property or date dimension row."""
+    h = history(spark, data_dir)
+    return quality.fact_dim_orphans(models.fact_from_history(h), models.dim_property(h), models.dim_date(h))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 23 declared data tests over the models built from bronze.
+
+    The staged rows and the history are checkpointed once (reliable
+    checkpoint in the session's checkpoint folder) so the tests do not
+    each recompute staging.
+    """
+    checkpoint_root(spark)
+    s = staged(spark, data_dir).checkpoint()
+    h = models.history_from_staged(s).checkpoint()
+    f = models.fact_from_history(h)
+    return quality.quality_report(s, h, models.listing_latest(h), models.dim_property(h), models.dim_date(h),
+                                  f, models.fact_latest(f))
+
+
+def bronze_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of the newest bronze load at the report instant, with its status."""
+    return quality.bronze_freshness(_inputs(spark, data_dir)[0], REPORT_NOW)
+
+
+# ---------------------------------------------------------------- bronze reports
+
+def late_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source files loaded on a later day than scraped."""
+    return reports.late_load_report(_inputs(spark, data_dir)[0])
+
+
+def source_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per loaded source file."""
+    return reports.source_file_summary(_inputs(spark, data_dir)[0])
+
+
+def bronze_duplicate_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings scraped more than once on one day."""
+    return reports.bronze_duplicate_scrapes(_inputs(spark, data_dir)[0])
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, blanks, distinct values and longest value per bronze column."""
+    return reports.bronze_column_profile(_inputs(spark, data_dir)[0])
+
+
+def most_scraped_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 listings with the most bronze rows."""
+    return reports.most_scraped_properties(_inputs(spark, data_dir)[0], 20)
+
+
+def address_parse_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that do not follow 'street, city, ST zip'."""
+    return reports.address_parse_exceptions(_inputs(spark, data_dir)[0])
+
+
+# ---------------------------------------------------------------- analytics
+
+def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_trend(fact(spark, data_dir))
+
+
+def market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.market_activity(star_join(spark, data_dir))
+
+
+def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.listing_lifecycle(fact(spark, data_dir))
+
+
+def point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.point_in_time(fact(spark, data_dir), AS_OF_DATE)
+
+
+def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.attribute_changes(history(spark, data_dir))
+
+
+def scd2_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.scd2_location_history(history(spark, data_dir))
+
+
+def calendar_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.calendar_extended(models.dim_date(history(spark, data_dir)), FISCAL_START_MONTH)
+
+
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.dim_location(history(spark, data_dir), COUNTRY)
+
+
+def fact_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fact_listing_keys(history(spark, data_dir), COUNTRY)
+
+
+def property_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.property_attribute_drift(history(spark, data_dir))
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_change_events(history(spark, data_dir))
+
+
+def largest_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return analytics.largest_price_drops(models.fact_from_history(h), models.dim_property(h), 10)
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.status_transitions(history(spark, data_dir))
+
+
+def days_to_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.days_to_pending(fact(spark, data_dir))
+
+
+def daily_active_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return analytics.daily_active_inventory(h, models.dim_property(h), models.dim_date(h))
+
+
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_anomalies(listing_latest(spark, data_dir))
+
+
+def price_cut_rate_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return analytics.price_cut_rate_by_district(h, models.dim_property(h))
+
+
+def new_listings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.new_listings_per_day(history(spark, data_dir))
+
+
+def delisted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.delisted_listings(history(spark, data_dir), 7)
+
+
+def relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.relisted_properties(history(spark, data_dir))
+
+
+def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.snapshot_gaps(history(spark, data_dir))
+
+
+def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.stale_listings(listing_latest(spark, data_dir), 90, 30)
+
+
+def price_per_sqft_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_per_sqft_by_zip(listing_latest(spark, data_dir))
+
+
+def estimate_gap_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.estimate_gap_by_district(history(spark, data_dir))
+
+
+def rent_yield_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rent_yield_by_zip(listing_latest(spark, data_dir))
+
+
+def monthly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_status_mix(history(spark, data_dir))
+
+
+def sale_to_list_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sale_to_list_ratio(history(spark, data_dir))
+
+
+def media_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.media_flag_rates(history(spark, data_dir))
+
+
+def lot_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.lot_size_distribution(listing_latest(spark, data_dir))
+
+
+def fsba_open_house_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fsba_open_house_daily(history(spark, data_dir))
+
+
+def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_band_histogram(listing_latest(spark, data_dir))
+
+
+def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_listings(staged(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_price_quantiles(history(spark, data_dir))
+
+
+def as_of_month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return analytics.as_of_month_end_inventory(models.fact_from_history(h), models.dim_property(h),
+                                               models.dim_date(h), 7)

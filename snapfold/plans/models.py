@@ -29,6 +29,11 @@ FACT_COLUMNS = ["property_id", "snapshot_date", "digested_time", "price", "value
                 "rent_estimate", "bedrooms", "bathrooms", "living_area", "normalized_lot_area_value",
                 "normalized_lot_area_unit", "days_on_site", "listing_status"]
 FACT_KEYS = ["property_id", "snapshot_date"]
+FACT_SCHEMA = [("property_id", "string"), ("snapshot_date", "date"), ("digested_time", "timestamp"),
+               ("price", "decimal(18,2)"), ("value_estimate", "decimal(18,2)"),
+               ("rent_estimate", "decimal(18,2)"), ("bedrooms", "int"), ("bathrooms", "decimal(18,2)"),
+               ("living_area", "decimal(18,2)"), ("normalized_lot_area_value", "decimal(20,4)"),
+               ("normalized_lot_area_unit", "string"), ("days_on_site", "int"), ("listing_status", "string")]
 
 
 def history_from_staged(staged: DataFrame) -> DataFrame:

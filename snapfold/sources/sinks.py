@@ -59,6 +59,29 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def stage(spark: SparkSession, df: DataFrame, staging_path: str, partition_col: str) -> DataFrame:
+    """Write ``df`` to a staging folder and return the staged copy.
+
+    Materialising cuts the lineage back to whatever ``df`` read, so the
+    copy can safely overwrite a table that ``df`` was computed from.
+    """
+    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    return spark.read.option("mergeSchema", "true").parquet(staging_path)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
+    """Dynamic partition overwrite: replace the partitions ``df`` has rows for.
+
+    ``df`` must not read from ``path``; see :func:`overwrite_partitions`.
+    """
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,
                          staging_path: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
@@ -66,8 +89,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     ``df`` may read from ``path`` itself: it is written to ``staging_path``
     first, and the staged copy is what overwrites the target.
     """
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.option("mergeSchema", "true").parquet(staging_path)
+    staged = stage(spark, df, staging_path, partition_col)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

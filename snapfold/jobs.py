@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators import calendar
-from snapfold.plans import analytics, models, quality, reports, staging
-from snapfold.session import checkpoint_root, prepare
+from snapfold.functions import parse_timestamp
+from snapfold.plans import analytics, ingest, models, pipeline, quality, reports, staging
+from snapfold.session import checkpoint_root, new_workspace, prepare
 from snapfold.sources.seed import seed_lookup
-from snapfold.sources.tables import BRONZE, RULES, read_table
+from snapfold.sources.sinks import overwrite
+from snapfold.sources.tables import BRONZE, LANDING, RULES, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -340,3 +342,135 @@ def as_of_month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     h = history(spark, data_dir)
     return analytics.as_of_month_end_inventory(models.fact_from_history(h), models.dim_property(h),
                                                models.dim_date(h), 7)
+
+
+# ---------------------------------------------------------------- ingest
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, data_dir, LANDING)
+
+
+def _load_instant(landing: DataFrame) -> dt.datetime:
+    """The load instant used when none is given: when the newest delivery arrived."""
+    return landing.agg(F.max("arrived_at").alias("t")).collect()[0]["t"]
+
+
+def _run_load(spark: SparkSession, data_dir: str) -> ingest.LoadOutcome:
+    landing = _landing(spark, data_dir)
+    bronze = read_table(spark, data_dir, BRONZE)
+    work = new_workspace(spark, "load")
+    return ingest.load_deliveries(spark, landing, bronze, f"{work}/bronze_appends", _load_instant(landing), work)
+
+
+def load_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing deliveries on top of bronze; returns the appended rows."""
+    return _run_load(spark, data_dir).appended
+
+
+def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, inserted and skipped per delivery by the bronze load."""
+    return _run_load(spark, data_dir).audit
+
+
+def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header and identity checks of each landing delivery."""
+    return ingest.validate_deliveries(_landing(spark, data_dir), read_table(spark, data_dir, BRONZE))
+
+
+# ---------------------------------------------------------------- pipeline runs
+
+def _load_cutoff(bronze: DataFrame) -> dt.datetime:
+    """The middle of bronze's load-time span: the boundary between two daily runs."""
+    bounds = bronze.agg(F.min(parse_timestamp("ingested_time")).alias("lo"),
+                        F.max(parse_timestamp("ingested_time")).alias("hi")).collect()[0]
+    return bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+
+
+def _two_runs(spark: SparkSession, data_dir: str):
+    """Update history and fact twice: with the loads up to a cutoff, then with all of bronze.
+
+    Returns the output folder and the staged rows.
+    """
+    bronze, rules = _inputs(spark, data_dir)
+    out = new_workspace(spark, "models")
+    cutoff = _load_cutoff(bronze)
+    early = staging.stage_listings(bronze.where(parse_timestamp("ingested_time") <= F.lit(cutoff)), rules)
+    pipeline.update_history(spark, early, out, f"{out}/_work/first")
+    pipeline.update_fact(spark, out, f"{out}/_work/first")
+    everything = staging.stage_listings(bronze, rules)
+    pipeline.update_history(spark, everything, out, f"{out}/_work/second")
+    pipeline.update_fact(spark, out, f"{out}/_work/second")
+    return out, everything
+
+
+def build_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental history after a run on earlier loads and a run on all loads."""
+    out, _ = _two_runs(spark, data_dir)
+    return models.conform_history(pipeline.read_history(spark, out))
+
+
+def build_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental snapshot fact after the same two runs."""
+    out, _ = _two_runs(spark, data_dir)
+    return pipeline.read_fact(spark, out).select(*models.FACT_COLUMNS)
+
+
+def _bronze_now(bronze: DataFrame) -> dt.datetime:
+    """Report instant for a run over a given bronze: its newest load."""
+    return bronze.agg(F.max(parse_timestamp("ingested_time")).alias("t")).collect()[0]["t"]
+
+
+def daily_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily run over bronze; returns each published table with its row count."""
+    bronze, rules = _inputs(spark, data_dir)
+    result = pipeline.daily_model_run(spark, bronze, rules, new_workspace(spark, "daily"), _bronze_now(bronze))
+    return pipeline.run_counts(spark, result)
+
+
+def resume_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run over all of bronze stops after rewriting its first history days; the rerun repairs them.
+
+    A clean run first loads the earlier half of bronze; the second run is
+    stopped once the first chunk of its days is written; the third run
+    detects the unfinished run, rebuilds the days it touched, and finishes.
+    Returns the history table afterwards.
+    """
+    bronze, rules = _inputs(spark, data_dir)
+    out = new_workspace(spark, "resume")
+    now = _bronze_now(bronze)
+    early = bronze.where(parse_timestamp("ingested_time") <= F.lit(_load_cutoff(bronze)))
+    pipeline.daily_model_run(spark, early, rules, out, now)
+
+    def stop_after_first_chunk(step: str) -> None:
+        if step == "history_written":
+            raise pipeline.RunInterrupted(step)
+
+    try:
+        pipeline.daily_model_run(spark, bronze, rules, out, now, days_per_write=7, interrupt=stop_after_first_chunk)
+    except pipeline.RunInterrupted:
+        pass
+    pipeline.daily_model_run(spark, bronze, rules, out, now)
+    return models.conform_history(pipeline.read_history(spark, out))
+
+
+def backfill_days_from_bronze(spark: SparkSession, data_dir: str, days: list | None = None) -> DataFrame:
+    """Recompute chosen snapshot days (default: the three newest) of history and fact from bronze."""
+    bronze, rules = _inputs(spark, data_dir)
+    out = new_workspace(spark, "backfill")
+    staged_rows = staging.stage_listings(bronze, rules)
+    pipeline.update_history(spark, staged_rows, out, f"{out}/_work/build")
+    pipeline.update_fact(spark, out, f"{out}/_work/build")
+    if days is None:
+        days = [r["snapshot_date"] for r in pipeline.read_history(spark, out).select("snapshot_date")
+                .distinct().orderBy(F.col("snapshot_date").desc_nulls_last()).limit(3).collect()]
+    pipeline.backfill_days(spark, staged_rows, out, days, f"{out}/_work/backfill")
+    return models.conform_history(pipeline.read_history(spark, out))
+
+
+def rebuild_listing_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the history table from all of bronze, replacing it, and read it back."""
+    out = new_workspace(spark, "rebuild")
+    path = f"{out}/{pipeline.HISTORY}"
+    overwrite(history(spark, data_dir), path, ["snapshot_date"])
+    return models.conform_history(pipeline.read_history(spark, out))

@@ -55,7 +55,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     """Replace a whole table."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = clustered(df, partition_by[0]).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -65,10 +65,22 @@ def stage(spark: SparkSession, df: DataFrame, staging_path: str, partition_col:
     Materialising cuts the lineage back to whatever ``df`` read, so the
     copy can safely overwrite a table that ``df`` was computed from.
     """
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    clustered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     return spark.read.option("mergeSchema", "true").parquet(staging_path)
 
 
+def clustered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Range-partition by the table's partition column before a partitioned write.
+
+    Each task then holds a contiguous range of partition values, so a write
+    produces about (tasks + partitions) files instead of tasks x partitions.
+    A deterministic row hash is the second range key, so one large partition
+    value is still split over several tasks (and a retried task receives
+    exactly the same rows).
+    """
+    return df.repartitionByRange(F.col(partition_col), F.xxhash64(*df.columns))
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
     """Dynamic partition overwrite: replace the partitions ``df`` has rows for.
 

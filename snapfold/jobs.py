@@ -19,6 +19,7 @@ from snapfold.operators import calendar
 from snapfold.functions import parse_timestamp
 from snapfold.plans import analytics, ingest, models, pipeline, quality, reports, staging
 from snapfold.session import checkpoint_root, new_workspace, prepare
+from snapfold.streaming import jobs as streaming
 from snapfold.sources.seed import seed_lookup
 from snapfold.sources.sinks import overwrite
 from snapfold.sources.tables import BRONZE, LANDING, RULES, read_table
@@ -474,3 +475,56 @@ def rebuild_listing_history_table(spark: SparkSession, data_dir: str) -> DataFra
     path = f"{out}/{pipeline.HISTORY}"
     overwrite(history(spark, data_dir), path, ["snapshot_date"])
     return models.conform_history(pipeline.read_history(spark, out))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = read_table(spark, data_dir, BRONZE).schema
+    return streaming.file_stream(spark, data_dir, schema, glob=f"{BRONZE}.parquet")
+
+
+def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing deliveries into bronze; returns every row the stream appended."""
+    prepare(spark)
+    schema = read_table(spark, data_dir, LANDING).schema
+    work = new_workspace(spark, "stream-ingest")
+    deliveries = streaming.file_stream(spark, data_dir, schema, glob=f"{LANDING}.parquet")
+    streaming.ingest_landing(spark, deliveries, read_table(spark, data_dir, BRONZE), f"{work}/appended",
+                             f"{work}/checkpoint")
+    appended = spark.read.parquet(f"{work}/appended")
+    return appended.drop("batch_id")
+
+
+def stream_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history maintained from bronze read as a stream."""
+    _, rules = _inputs(spark, data_dir)
+    work = new_workspace(spark, "stream-history")
+    streaming.maintain_history(spark, _bronze_stream(spark, data_dir), rules, work, f"{work}/_checkpoint")
+    return models.conform_history(pipeline.read_history(spark, work))
+
+
+def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property's latest listing state kept by a streaming aggregation."""
+    _, rules = _inputs(spark, data_dir)
+    work = new_workspace(spark, "stream-latest")
+    streaming.maintain_latest_state(spark, _bronze_stream(spark, data_dir), rules, f"{work}/updates",
+                                    f"{work}/checkpoint")
+    return streaming.read_latest_state(spark, f"{work}/updates")
+
+
+def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-change alerts raised while bronze streams in."""
+    _, rules = _inputs(spark, data_dir)
+    work = new_workspace(spark, "stream-alerts")
+    streaming.price_change_alerts(spark, _bronze_stream(spark, data_dir), rules, f"{work}/alerts",
+                                  f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/alerts").drop("batch_id")
+
+
+def stream_late_row_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per extraction day counted from the bronze stream with a two-day watermark."""
+    prepare(spark)
+    work = new_workspace(spark, "stream-late")
+    streaming.late_row_counts(spark, _bronze_stream(spark, data_dir), f"{work}/counts", f"{work}/checkpoint")
+    return streaming.read_late_row_counts(spark, f"{work}/counts")

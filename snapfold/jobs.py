@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators import calendar
 from snapfold.functions import parse_timestamp
-from snapfold.plans import analytics, ingest, models, pipeline, quality, reports, staging
+from snapfold.plans import analytics, ingest, models, pipeline, quality, reports, staging, stats
 from snapfold.session import checkpoint_root, new_workspace, prepare
 from snapfold.streaming import jobs as streaming
 from snapfold.sources.seed import seed_lookup
@@ -528,3 +528,36 @@ def stream_late_row_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "stream-late")
     streaming.late_row_counts(spark, _bronze_stream(spark, data_dir), f"{work}/counts", f"{work}/checkpoint")
     return streaming.read_late_row_counts(spark, f"{work}/counts")
+
+
+# ---------------------------------------------------------------- statistics
+
+def duplicate_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing ids of the same place, clustered through shared addresses or coordinates."""
+    return stats.duplicate_property_clusters(history(spark, data_dir))
+
+
+def status_markov_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run share of listing states from day-to-day transitions."""
+    return stats.status_markov_steady_state(history(spark, data_dir))
+
+
+def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly repeat-ask price index."""
+    return stats.repeat_listing_price_index(history(spark, data_dir))
+
+
+def price_model_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-district linear price model of current for-sale listings."""
+    return stats.price_model_by_district(listing_latest(spark, data_dir))
+
+
+def sale_within_60_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probabilities that a new for-sale listing goes pending within 60 days."""
+    checkpoint_root(spark)
+    return stats.sale_within_60_days_model(history(spark, data_dir).checkpoint())
+
+
+def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw address with its canonical form."""
+    return stats.address_standardization(_inputs(spark, data_dir)[0])

@@ -9,9 +9,10 @@ Two physical strategies give the same answer:
 
 * **Inline rules** (the normal case): when the rule table is at most
   ``inline_limit`` rows, it is read once (its size checked first) and
-  written into the plan as a literal, priority-sorted array. Each row is
-  classified with ``filter(rules, contains)``; the large side is never
-  shuffled.
+  written into the plan as a priority-ordered chain of
+  ``when(contains(keyword), label)``. The chain compiles into the same
+  generated code as the rest of the projection, and the large side is
+  never shuffled.
 * **N-gram join** beyond that bound: distinct lower-cased texts are exploded
   into their n-grams, equi-joined to each rule's leading n-gram, verified
   with ``contains`` and reduced to the best rule per text, then joined back
@@ -23,18 +24,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 512
+INLINE_LIMIT = 256
 _GRAM = 3
 
 
-def _inline_rules(rules: DataFrame, key_col: str, label_col: str, priority_col: str) -> Column:
+def _inline_rules(rules: DataFrame, lowered: Column, key_col: str, label_col: str, priority_col: str) -> Column:
+    """First matching rule in priority order, as one CASE chain (stays in generated code)."""
     rows = (rules.select(key_col, label_col, priority_col)
             .orderBy(F.col(priority_col).asc_nulls_last(), F.col(key_col).asc_nulls_last())
             .collect())
-    return F.array(*[
-        F.struct(F.lit(r[key_col]).cast("string").alias("k"), F.lit(r[label_col]).cast("string").alias("v"))
-        for r in rows if r[key_col] is not None
-    ])
+    return F.coalesce(*[F.when(lowered.contains(F.lit(r[key_col])), F.lit(r[label_col]).cast("string"))
+                        for r in rows if r[key_col] is not None], F.lit(None).cast("string"))
 
 
 def keyword_classify(df: DataFrame, text: Column, rules: DataFrame, out_col: str,
@@ -49,9 +49,7 @@ def keyword_classify(df: DataFrame, text: Column, rules: DataFrame, out_col: str
     if n_rules <= inline_limit:
         if n_rules == 0:
             return df.withColumn(out_col, F.lit(None).cast("string"))
-        arr = _inline_rules(rules, key_col, label_col, priority_col)
-        hits = F.filter(arr, lambda r: lowered.contains(r["k"]))
-        return df.withColumn(out_col, F.get(hits, 0)["v"])
+        return df.withColumn(out_col, _inline_rules(rules, lowered, key_col, label_col, priority_col))
     return _classify_by_join(df, lowered, rules, out_col, key_col, label_col, priority_col)
 
 

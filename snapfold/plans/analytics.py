@@ -225,12 +225,13 @@ ATTRIBUTE_COLUMNS = ("street_address", "city", "state", "zip_code", "vegas_distr
 def attribute_changes(history: DataFrame, columns=ATTRIBUTE_COLUMNS) -> DataFrame:
     """One row per property, day and tracked attribute whose value changed."""
     rows = with_previous(_with_id(history), ID, "snapshot_date", list(columns))
-    changes = F.filter(F.array(*[
+    changes = F.array(*[
         F.when(F.col("has_prev") & changed(F.col(c), F.col(f"prev_{c}")),
                F.struct(F.lit(c).alias("column_name"), F.col(f"prev_{c}").cast("string").alias("old_value"),
                         F.col(c).cast("string").alias("new_value")))
-        for c in columns]), lambda x: x.isNotNull())
+        for c in columns])
     return (rows.select(ID, "snapshot_date", F.explode(changes).alias("_c"))
+            .where(F.col("_c").isNotNull())
             .select(ID, "snapshot_date", "_c.column_name", "_c.old_value", "_c.new_value"))
 
 

@@ -147,14 +147,16 @@ def parse_errors(bronze: DataFrame) -> DataFrame:
     ``raw_value`` is the untrimmed cell. Map-only: one pass over bronze.
     """
     src = ensure_columns(bronze, BRONZE_COLUMNS)
-    failures = F.filter(
-        F.array(*[F.when(F.col(raw).isNotNull() & failed,
-                         F.struct(F.lit(raw).alias("column_name"), F.col(raw).alias("raw_value")))
-                  for raw, failed in _error_checks()]),
-        lambda x: x.isNotNull())
-    return (src.select("source_file", "zpid", "extracted_at", failures.alias("_f"))
-            .where(F.size("_f") > 0)
-            .select("source_file", "zpid", "extracted_at", F.explode("_f").alias("_e"))
+    checks = _error_checks()
+    any_failed = F.lit(False)
+    for raw, failed in checks:
+        any_failed = any_failed | F.coalesce(F.col(raw).isNotNull() & failed, F.lit(False))
+    cells = F.array(*[F.when(F.col(raw).isNotNull() & failed,
+                             F.struct(F.lit(raw).alias("column_name"), F.col(raw).alias("raw_value")))
+                      for raw, failed in checks])
+    return (src.where(any_failed)
+            .select("source_file", "zpid", "extracted_at", F.explode(cells).alias("_e"))
+            .where(F.col("_e").isNotNull())
             .select("source_file", "zpid", "extracted_at", "_e.column_name", "_e.raw_value"))
 
 

@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the listing jobs rely on: UTC days and instants, adaptive
-# execution (skew splitting, partition coalescing) and Parquet timestamps
-# with min/max statistics so time filters can skip row groups.
+# execution (skew splitting, partition coalescing), Parquet timestamps with
+# min/max statistics so time filters can skip row groups, and dynamic
+# partition overwrite so a write replaces only the days it holds.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Staging is one wide projection of ~40 parsing expressions. A generated
+    # method above HotSpot's 8000-byte JIT limit would run interpreted, so
+    # such stages fall back to per-expression generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from snapfold import jobs
-from snapfold.plans import reference_sql as rsql
+from snapfold.plans import model_sql as rsql
 from support import assert_same_rows, data_dir, duck_query
 
 CASES = [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapfold import jobs
-from snapfold.plans import reference_sql as rsql
+from snapfold.plans import model_sql as rsql
 from snapfold.plans import stats
 from support import data_dir, duck_query
 

@@ -9,8 +9,9 @@ is neither in bronze nor on an earlier line of the batch. Replaying a file
 therefore appends nothing, whatever format its values were written in.
 
 De-duplication is an aggregation (first line per key, combined map-side)
-followed by an anti join on the key against bronze; neither side is
-broadcast unless Spark's adaptive execution measures it small.
+followed by an anti join on the key against the bronze rows of the batch's
+listing ids, so a load reads bronze's key columns but never shuffles them
+all.
 """
 
 from __future__ import annotations
@@ -80,7 +81,10 @@ def parse_deliveries(landing: DataFrame, stamp_instant: Column | None) -> Parsed
     seen = [r["name"] for r in heads.select(F.explode("header").alias("name")).distinct().collect()]
     extra = sorted(c for c in seen if c not in BRONZE_COLUMNS)
     data = csv.split_header(lines)
-    accepted = data.where(F.forall(required, lambda c: F.array_contains(F.col("header"), c)))
+    has_keys = F.lit(True)
+    for c in LOAD_KEY_COLUMNS:
+        has_keys = has_keys & F.array_contains(F.col("header"), c)
+    accepted = data.where(has_keys)
     instant = F.col("arrived_at") if stamp_instant is None else stamp_instant
     columns = list(BRONZE_COLUMNS) + extra
     rows = accepted.select(
@@ -91,13 +95,32 @@ def parse_deliveries(landing: DataFrame, stamp_instant: Column | None) -> Parsed
     return ParsedBatch(rows.select("delivery_id", "arrived_at", "line_no", *columns), deliveries, columns)
 
 
-def new_rows(batch: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Rows of the batch whose load key is in neither ``existing`` nor an earlier batch line."""
+# Largest number of distinct listing ids in one load whose id list is
+# broadcast to narrow bronze before the key comparison.
+BROADCAST_ID_LIMIT = 2_000_000
+
+
+def new_rows(batch: DataFrame, existing: DataFrame | None,
+             broadcast_id_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """Rows of the batch whose load key is in neither ``existing`` nor an earlier batch line.
+
+    Bronze is first narrowed to the listing ids the batch contains, with a
+    broadcast semi join when the batch's id count (checked here) is within
+    ``broadcast_id_limit``, else a shuffled one; only those rows' keys are
+    compared, so a load never shuffles all of bronze.
+    """
     keyed = _key_cols(batch)
     first = first_per_key(keyed, ["k_id", "k_at", "k_price"], ["arrived_at", "delivery_id", "line_no"])
     if existing is None:
         return first
-    held = _key_cols(existing.select("zpid", "extracted_at", "price")).select("k_id", "k_at", "k_price").distinct()
+    ids = first.select(F.col("k_id").alias("_bid")).distinct()
+    n_ids = ids.count()
+    ids = F.broadcast(ids) if n_ids <= broadcast_id_limit else ids
+    candidates = existing.select("zpid", "extracted_at", "price").withColumn("_eid", F.trim("zpid"))
+    # NULL ids never meet in an equi join, so they are compared separately.
+    narrowed = (candidates.join(ids, F.col("_eid") == F.col("_bid"), "left_semi")
+                .unionByName(candidates.where(F.col("_eid").isNull())))
+    held = _key_cols(narrowed.drop("_eid")).select("k_id", "k_at", "k_price").distinct()
     cond = (first["k_id"].eqNullSafe(held["k_id"]) & first["k_at"].eqNullSafe(held["k_at"])
             & first["k_price"].eqNullSafe(held["k_price"]))
     return first.join(held, cond, "left_anti")

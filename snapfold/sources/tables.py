@@ -36,9 +36,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are parsed row by row (bronze text, CSV bodies).
+_PARSED_TABLES = (BRONZE, LANDING)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named table from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one named table from a data folder.
+
+    A parsed table whose scan yields fewer tasks than the cluster has cores
+    (a small file with few row groups) is spread over all cores first; a
+    large table already scans in many more partitions and is left as read.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if name in _PARSED_TABLES:
+        df = spread(spark, df)
+    return df
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

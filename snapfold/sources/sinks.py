@@ -110,6 +110,19 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def materialize(df: DataFrame, target: str, kind: str = "table") -> DataFrame:
+    """Publish a result as a temporary view (``kind='view'``) or a rebuilt Parquet table.
+
+    A view is recomputed on every read; a table is written in full and read
+    back.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(target)
+        return df.sparkSession.table(target)
+    overwrite(df, target)
+    return df.sparkSession.read.parquet(target)
+
+
 def day_filter(col: str, days: list) -> "F.Column":
     """Predicate selecting rows whose ``col`` is one of ``days`` (NULL allowed)."""
     real = [d for d in days if d is not None]

@@ -55,6 +55,27 @@ def _stamp(instant: Column) -> dict[str, Column]:
             "snapshot_date": F.date_format(instant, SNAPSHOT_FORMAT)}
 
 
+def lineage_stamp(df: DataFrame, ingested_at: dt.datetime, source_file: Column | None = None) -> DataFrame:
+    """Stamp rows with the load instant (UTC text), its UTC day as yyyyMMdd and their source file.
+
+    Both stamps derive from the one ``ingested_at`` argument; the source file
+    defaults to the path each row was read from.
+    """
+    instant = F.lit(ingested_at).cast("timestamp")
+    source = source_file if source_file is not None else F.col("_metadata.file_path")
+    return df.withColumns({**_stamp(instant), "source_file": source})
+
+
+def required_columns(df: DataFrame, columns=LOAD_KEY_COLUMNS) -> DataFrame:
+    """Return ``df`` unchanged if it has every key column, else raise naming the missing ones."""
+    if not columns:
+        raise ValueError("at least one key column is required")
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"batch lacks key columns: {', '.join(missing)}")
+    return df
+
+
 @dataclass
 class ParsedBatch:
     rows: DataFrame         # accepted data lines as bronze columns + delivery order columns
@@ -196,4 +217,5 @@ def read_bronze_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 __all__ = ["load_deliveries", "parse_deliveries", "new_rows", "audit", "validate_deliveries", "load_key",
+           "lineage_stamp", "required_columns",
            "LoadOutcome", "ParsedBatch", "clean_text"]

@@ -36,3 +36,22 @@ def test_cli_exit_code_reflects_checks(spark, scratch):
                      "--now", "2026-01-01T00:00:00Z"])
     # The test tables carry values outside the accepted lists, so a data test fails.
     assert code == 1
+
+
+def test_lineage_stamp_and_required_columns(spark):
+    import datetime as dt
+
+    import pytest
+
+    from snapfold.plans.ingest import lineage_stamp, required_columns
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("1", "2025-07-01", "5")], "zpid string, extracted_at string, price string")
+    stamped = lineage_stamp(df, dt.datetime(2026, 2, 7, 23, 6), F.lit("raw/x.csv")).collect()[0]
+    assert (stamped["ingested_time"], stamped["snapshot_date"], stamped["source_file"]) == (
+        "2026-02-07 23:06:00.000000+00:00", "20260207", "raw/x.csv")
+    assert required_columns(df) is df
+    with pytest.raises(ValueError, match="price"):
+        required_columns(df.drop("price"))
+    with pytest.raises(ValueError):
+        required_columns(df, [])

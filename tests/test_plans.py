@@ -41,3 +41,19 @@ def test_top_k_per_district_is_limited_before_the_shuffle(spark):
     df = jobs.largest_price_drops(spark, data_dir("sf0.001"))
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_new_loads_filter_reaches_the_parquet_scan(spark):
+    import datetime as dt
+
+    from snapfold.plans.pipeline import loads_since
+    from snapfold.sources.tables import read_table
+
+    bronze = read_table(spark, data_dir("sf0.01"), "listing_snapshots")
+    mark = dt.datetime(2025, 12, 1)
+    narrowed = loads_since(bronze, mark)
+    assert "ingested_time" in [line for line in _plan(narrowed).splitlines() if "PushedFilters" in line][0]
+    from snapfold.functions import parse_timestamp
+    from pyspark.sql import functions as F
+    newer = bronze.where(parse_timestamp("ingested_time") > F.lit(mark))
+    assert newer.subtract(narrowed).count() == 0

@@ -33,15 +33,18 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged listings of the folder's bronze (lazy)."""
     bronze, rules = _inputs(spark, data_dir)
     return staging.stage_listings(bronze, rules)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing history rebuilt from the folder's bronze (lazy)."""
     return models.history_from_staged(staged(spark, data_dir))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot fact rebuilt from the folder's bronze (lazy)."""
     return models.fact_from_history(history(spark, data_dir))
 
 
@@ -205,141 +208,175 @@ def address_parse_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly for-sale asking prices: listings, snapshots, mean and exact median, change vs the prior month."""
     return analytics.price_trend(fact(spark, data_dir))
 
 
 def market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district: listings, snapshot counts by status, mean price per sqft and mean days listed."""
     return analytics.market_activity(star_join(spark, data_dir))
 
 
 def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property's consecutive runs of one status with start, end, length and first and last price."""
     return analytics.listing_lifecycle(fact(spark, data_dir))
 
 
 def point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property's fact row as it stood on the default as-of date."""
     return analytics.point_in_time(fact(spark, data_dir), AS_OF_DATE)
 
 
 def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per property, day and tracked attribute whose value changed from the previous snapshot."""
     return analytics.attribute_changes(history(spark, data_dir))
 
 
 def scd2_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 versions of each property's location attributes with validity intervals."""
     return analytics.scd2_location_history(history(spark, data_dir))
 
 
 def calendar_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar with date key, weekday, names, quarter, weekend flag and fiscal year and quarter."""
     return calendar.calendar_extended(models.dim_date(history(spark, data_dir)), FISCAL_START_MONTH)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (state, city, zip) locations with a hashed key."""
     return analytics.dim_location(history(spark, data_dir), COUNTRY)
 
 
 def fact_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows keyed to property, location, snapshot day and price-change day."""
     return analytics.fact_listing_keys(history(spark, data_dir), COUNTRY)
 
 
 def property_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties whose bedrooms, bathrooms, living area or type take several values."""
     return analytics.property_attribute_drift(history(spark, data_dir))
 
 
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change between consecutive snapshots of a property."""
     return analytics.price_change_events(history(spark, data_dir))
 
 
 def largest_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 properties per district by percentage drop from first to latest ask."""
     h = history(spark, data_dir)
     return analytics.largest_price_drops(models.fact_from_history(h), models.dim_property(h), 10)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of status changes between consecutive snapshots."""
     return analytics.status_transitions(history(spark, data_dir))
 
 
 def days_to_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first for-sale snapshot to first pending and first sold snapshot."""
     return analytics.days_to_pending(fact(spark, data_dir))
 
 
 def daily_active_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily for-sale, pending and for-rent counts per district, zero-filled."""
     h = history(spark, data_dir)
     return analytics.daily_active_inventory(h, models.dim_property(h), models.dim_date(h))
 
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings whose price per sqft has a robust z-score beyond 3.5 within their zip."""
     return analytics.price_anomalies(listing_latest(spark, data_dir))
 
 
 def price_cut_rate_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of active for-sale listings that cut their price, by district."""
     h = history(spark, data_dir)
     return analytics.price_cut_rate_by_district(h, models.dim_property(h))
 
 
 def new_listings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings starting each day, for sale or for rent."""
     return analytics.new_listings_per_day(history(spark, data_dir))
 
 
 def delisted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties not seen for more than 7 days before the newest snapshot and not sold."""
     return analytics.delisted_listings(history(spark, data_dir), 7)
 
 
 def relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-sale snapshots right after an off-market run, with prices before and after."""
     return analytics.relisted_properties(history(spark, data_dir))
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days a property was not captured between its first and last snapshot."""
     return analytics.snapshot_gaps(history(spark, data_dir))
 
 
 def stale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current for-sale listings on the market 90+ days without a price change in 30 days."""
     return analytics.stale_listings(listing_latest(spark, data_dir), 90, 30)
 
 
 def price_per_sqft_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current asking price per sqft by zip: count, mean and exact median."""
     return analytics.price_per_sqft_by_zip(listing_latest(spark, data_dir))
 
 
 def estimate_gap_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking price over the site's value estimate by district."""
     return analytics.estimate_gap_by_district(history(spark, data_dir))
 
 
 def rent_yield_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross rental yield of current for-sale listings by zip."""
     return analytics.rent_yield_by_zip(listing_latest(spark, data_dir))
 
 
 def monthly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of listing-days in each status."""
     return analytics.monthly_status_mix(history(spark, data_dir))
 
 
 def sale_to_list_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold property's sale price against its first and last asking price."""
     return analytics.sale_to_list_ratio(history(spark, data_dir))
 
 
 def media_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of listing-days with photos, video and 3D tours by district."""
     return analytics.media_flag_rates(history(spark, data_dir))
 
 
 def lot_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings by property type and lot-size band."""
     return analytics.lot_size_distribution(listing_latest(spark, data_dir))
 
 
 def fsba_open_house_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of for-sale-by-owner and open-house snapshots."""
     return analytics.fsba_open_house_daily(history(spark, data_dir))
 
 
 def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current for-sale asking prices in 100,000 bands by property type."""
     return analytics.price_band_histogram(listing_latest(spark, data_dir))
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listings per month and district (HyperLogLog++)."""
     return analytics.approx_distinct_listings(staged(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price quartiles and 90th percentile per district."""
     return analytics.approx_price_quantiles(history(spark, data_dir))
 
 
 def as_of_month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end inventory by district and status, counting listings seen in the last 7 days."""
     h = history(spark, data_dir)
     return analytics.as_of_month_end_inventory(models.fact_from_history(h), models.dim_property(h),
                                                models.dim_date(h), 7)

@@ -90,3 +90,33 @@ def test_load_matches_brute_force(spark, folder):
     assert len(stamps) <= 1
     if stamps:
         assert stamps[0]["ingested_time"].endswith("+00:00") and len(stamps[0]["snapshot_date"]) == 8
+
+
+KNOWN = ("zpid extracted_at price priceChange bedrooms bathrooms livingArea lotAreaValue lotAreaUnit rentEstimate "
+         "valueEstimate daysOnSite propertyType listingStatus listingSubType datePriceChanged latitude longitude "
+         "address unit has3DModel hasImage hasVideo detailUrl country currency").split()
+OPTIONAL = ["street_address", "city", "state", "zip_code", "vegas_district", "is_fsba", "is_open_house"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_matches_brute_force(spark, folder):
+    d = data_dir(folder)
+    con = duckdb.connect()
+    landing = con.execute(f"SELECT delivery_id, file_key, arrived_at, body FROM read_parquet('{d}/landing_files.parquet') "
+                          "ORDER BY arrived_at, delivery_id").fetchall()
+    loaded = {r[0] for r in con.execute(f"SELECT DISTINCT source_file FROM read_parquet('{d}/listing_snapshots.parquet')")
+              .fetchall()}
+    seen, expected = set(), {}
+    for delivery_id, file_key, _, body in landing:
+        lines = [ln for ln in body.replace("\r\n", "\n").split("\n") if ln != ""]
+        header = next(csv.reader(lines[:1]))
+        missing = [k for k in KEYS if k not in header]
+        expected[delivery_id] = (file_key, missing, [c for c in OPTIONAL if c not in header],
+                                 [c for c in header if c not in KNOWN + OPTIONAL], len(lines) - 1,
+                                 file_key in loaded, file_key in seen, not missing)
+        seen.add(file_key)
+    got = {r["delivery_id"]: (r["file_key"], list(r["missing_required"]), list(r["missing_optional"]),
+                              list(r["extra_columns"]), r["data_rows"], r["already_loaded"], r["redelivered"],
+                              r["accepted"])
+           for r in jobs.landing_file_validation(spark, d).collect()}
+    assert got == expected

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions import date_key, surrogate_key
+from snapfold.operators.joins import join_on_keys
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.quantiles import exact_median
 from snapfold.operators.sequence import changed, ordered, with_previous, with_runs
@@ -33,15 +34,6 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-def _join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def _district_of(df: DataFrame, id_col: str, dim_prop: DataFrame) -> DataFrame:
     """Attach the property dimension's vegas_district (NULL ids never match)."""
     d = dim_prop.select(F.col("property_id").alias("_dim_id"), F.col("vegas_district").alias("_dim_district"))
@@ -85,7 +77,7 @@ def monthly_status_mix(history: DataFrame) -> DataFrame:
     """Share of listing-days per status within each month."""
     counts = history.groupBy(_month().alias("month"), "listing_status").agg(F.count(F.lit(1)).alias("rows"))
     totals = counts.groupBy("month").agg(F.sum("rows").alias("_total"))
-    return (_join_keys_null_safe(counts, totals, ["month"], "inner")
+    return (join_on_keys(counts, totals, ["month"], "inner")
             .select("month", "listing_status", "rows", (F.col("rows") / F.col("_total")).alias("share")))
 
 
@@ -118,7 +110,7 @@ def estimate_gap_by_district(history: DataFrame) -> DataFrame:
         F.avg((F.col("ratio") > 1.05).cast("double")).alias("share_over_105"),
         F.avg((F.col("ratio") < 0.95).cast("double")).alias("share_under_95"))
     med = exact_median(rows, ["vegas_district"], "ratio", "median_ratio")
-    return (_join_keys_null_safe(agg, med, ["vegas_district"])
+    return (join_on_keys(agg, med, ["vegas_district"], "left")
             .select("vegas_district", "rows", "median_ratio", "share_over_105", "share_under_95"))
 
 
@@ -129,7 +121,7 @@ def price_per_sqft_by_zip(latest: DataFrame) -> DataFrame:
             .withColumn("ppsf", F.col("price").cast("double") / F.col("living_area").cast("double")))
     agg = rows.groupBy("zip_code").agg(F.count(F.lit(1)).alias("listings"), F.avg("ppsf").alias("mean_ppsf"))
     med = exact_median(rows, ["zip_code"], "ppsf", "median_ppsf")
-    return _join_keys_null_safe(agg, med, ["zip_code"]).select("zip_code", "listings", "mean_ppsf", "median_ppsf")
+    return join_on_keys(agg, med, ["zip_code"], "left").select("zip_code", "listings", "mean_ppsf", "median_ppsf")
 
 
 def rent_yield_by_zip(latest: DataFrame) -> DataFrame:
@@ -139,7 +131,7 @@ def rent_yield_by_zip(latest: DataFrame) -> DataFrame:
             .withColumn("yield", F.lit(12.0) * F.col("rent_estimate").cast("double") / F.col("price").cast("double")))
     agg = rows.groupBy("zip_code").agg(F.count(F.lit(1)).alias("listings"), F.avg("yield").alias("mean_yield"))
     med = exact_median(rows, ["zip_code"], "yield", "median_yield")
-    return _join_keys_null_safe(agg, med, ["zip_code"]).select("zip_code", "listings", "mean_yield", "median_yield")
+    return join_on_keys(agg, med, ["zip_code"], "left").select("zip_code", "listings", "mean_yield", "median_yield")
 
 
 def price_anomalies(latest: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -149,10 +141,10 @@ def price_anomalies(latest: DataFrame, threshold: float = 3.5) -> DataFrame:
             .select(ID, "zip_code",
                     (F.col("price").cast("double") / F.col("living_area").cast("double")).alias("ppsf")))
     med = exact_median(rows, ["zip_code"], "ppsf", "median_ppsf")
-    dev = _join_keys_null_safe(rows, med, ["zip_code"], "inner") \
+    dev = join_on_keys(rows, med, ["zip_code"], "inner") \
         .withColumn("_abs_dev", F.abs(F.col("ppsf") - F.col("median_ppsf")))
     mad = exact_median(dev, ["zip_code"], "_abs_dev", "_mad")
-    scored = (_join_keys_null_safe(dev, mad, ["zip_code"], "inner")
+    scored = (join_on_keys(dev, mad, ["zip_code"], "inner")
               .where(F.col("_mad") > 0)
               .withColumn("robust_z", (F.col("ppsf") - F.col("median_ppsf")) / (F.lit(1.4826) * F.col("_mad"))))
     return scored.where(F.abs("robust_z") > threshold).select(ID, "zip_code", "ppsf", "median_ppsf", "robust_z")
@@ -437,7 +429,7 @@ def daily_active_inventory(history: DataFrame, dim_prop: DataFrame, dim_day: Dat
               .groupBy(F.col("snapshot_date").alias("date_day"), F.col("_dim_district").alias("vegas_district"))
               .agg(F.count_if(s == FOR_SALE).alias("for_sale"), F.count_if(s == PENDING).alias("pending"),
                    F.count_if(s == FOR_RENT).alias("for_rent")))
-    joined = _join_keys_null_safe(grid, counts, ["date_day", "vegas_district"])
+    joined = join_on_keys(grid, counts, ["date_day", "vegas_district"], "left")
     return joined.select("date_day", "vegas_district",
                          *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("for_sale", "pending", "for_rent")])
 

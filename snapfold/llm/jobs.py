@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.llm import byte_bpe, decontaminate, near_dups, page_diff, passage_quality, pii, sharding, syncmers, token_files
+from snapfold.llm import attention_lm, byte_bpe, decontaminate, near_dups, page_diff, passage_quality, pii, sharding, syncmers, token_files
 from snapfold.session import new_workspace
 
 QUALITY_THRESHOLD = 0.3
@@ -113,3 +113,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = passage_quality.score_quality(docs, quality_model(spark, docs, data_dir))
     return scored.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document by word counts and by the attention model; one tenth of the documents is held out."""
+    docs = read(spark, data_dir, "documents")
+    scores = attention_lm.score_texts(docs, docs.where(id_remainder(10) != 0), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return scores.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,6 +14,16 @@ from pyspark.sql.types import StructType
 from snapfold.session import new_workspace
 
 
+#: Texts can be long, so few rows travel to Python at a time.
+ROWS_AT_ONCE = 2000
+
+
+def map_arrow(df: DataFrame, run: Callable, schema) -> DataFrame:
+    """``mapInArrow`` in batches of ROWS_AT_ONCE rows, which bounds a task's memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+    return df.mapInArrow(run, schema)
+
+
 def map_columns(df: DataFrame, columns: list, schema: str, fn: Callable) -> DataFrame:
     """Apply ``fn`` to the chosen columns of each Arrow batch.
 
@@ -29,7 +39,7 @@ def map_columns(df: DataFrame, columns: list, schema: str, fn: Callable) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, type=f.type) for v, f in zip(out, target, strict=True)], schema=target)
 
-    return df.select(*columns).mapInArrow(run, schema)
+    return map_arrow(df.select(*columns), run, schema)
 
 
 def texts(column: pa.Array) -> list[str]:
@@ -176,4 +186,4 @@ def map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch]) -> D
             if batch.num_rows:
                 yield fn(batch)
 
-    return df.mapInArrow(run, df.schema)
+    return map_arrow(df, run, df.schema)

@@ -56,6 +56,12 @@ def _shingles(words: np.ndarray) -> list[bytes]:
 
 
 def _documents(raw: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    # Accented capitals, from À to Þ, are folded here; the table of LETTER_SPLIT only knows single bytes.
+    second = np.flatnonzero(raw[:-1] == 0xC3) + 1
+    capital = second[(raw[second] < 0x9F) & (raw[second] != 0x97)]
+    if len(capital):
+        raw = raw.copy()
+        raw[capital] += 0x20
     words, counts = word_hashes(raw, ends, LETTER_SPLIT)
     return np.split(words, np.cumsum(counts)[:-1])
 
@@ -152,8 +158,8 @@ def find_benchmark_items(df: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """Benchmark items that stand in documents, whole or with a similarity of SIMILARITY or more.
 
     Returns ``id_col``, ``item_col``, similarity, first_word and words, a row for
-    each document and item. Words are compared without ASCII case and
-    punctuation. NULL and empty texts and items match nothing; an item of fewer
+    each document and item. Words are compared without the case of Latin
+    letters and without punctuation. NULL and empty texts and items match nothing; an item of fewer
     than SHINGLE_WORDS words must stand there whole. Repeated items and
     documents each give rows. The benchmark is sent to the tasks ITEMS_AT_ONCE
     items at a time; a larger one takes several passes over the documents.

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snapfold.llm.common import map_arrow
+
 ARTICLE, FREE, FURNITURE = "article", "free", "furniture"
 
 #: Elements whose text is never shown as text.
@@ -211,4 +213,4 @@ def extract_main_text(df: DataFrame, id_col: str = "page_id", url_col: str = "ur
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), target)], schema=target)
 
     order = ["_host", "_path", "_id"]
-    return pages.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+    return map_arrow(pages.repartitionByRange(*order).sortWithinPartitions(*order), run, schema)

@@ -203,6 +203,7 @@ def _rewritten(kind: str, text: str, rng: np.random.Generator) -> str:
     """The same datum in a form that the patterns do not know."""
     if kind == "phone":
         parts = re.findall("[0-9]+", text)
+        parts = parts[int(len(parts) > 3 and rng.random() < 0.5):]  # with or without the country code
         return rng.choice([" ", "-", "."]).join(parts)
     if kind == "email":
         return text.replace("@", " @ ")

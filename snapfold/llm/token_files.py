@@ -3,7 +3,7 @@
 A dataset is a folder with two Parquet tables:
 
 * ``dictionary``: one row, the zstandard dictionary and its SHA-256.
-* ``blocks``: rows of about BLOCK_BYTES. ``payload`` is a run of zstandard
+* ``blocks``: rows of about BLOCK_BYTES each. ``payload`` is a run of zstandard
   frames, one for each document; ``doc_ids``, ``n_tokens``, ``starts`` and
   ``ends`` (byte offsets into ``payload``) index it. ``dictionary_sha256`` says
   which dictionary the frames need.
@@ -30,9 +30,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from snapfold.llm.common import chunks, hash_sample, texts
+from snapfold.llm.common import chunks, hash_sample, map_arrow, texts
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 18, 2000
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_SAMPLE = 1000
 SAMPLE_IDS = 8192
@@ -129,14 +129,14 @@ def write_token_files(df: DataFrame, tokenizer_path: str, folder: str, end_id: i
                     ends.append(size)
                     frames.append(frame)
                     total += counts[-1]
-                    if size >= BLOCK_BYTES:
+                    if size >= BLOCK_BYTES or len(frames) == BLOCK_DOCUMENTS:
                         yield block()
                         before, size = total, 0
                         doc_ids, starts, counts, ends, frames = [], [], [], [], []
         if frames:
             yield block()
 
-    (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, BLOCK_SCHEMA)
+    (map_arrow(docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), pack, BLOCK_SCHEMA)
      .write.option("compression", "uncompressed").parquet(f"{folder}/blocks"))
 
 
@@ -165,18 +165,17 @@ def read_token_files(spark: SparkSession, folder: str, doc_id: int | None = None
     def unpack(batches):
         inflate = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).decompress
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (r for at in range(batch.num_rows) for r in batch.slice(at, 1).to_pylist()):
                 if row["dictionary_sha256"] != sha:
                     raise ValueError("the block was written with another dictionary")
                 begins = [0, *row["ends"][:-1]]
-                for lo in range(0, len(begins), 2048):
-                    some = [i for i in range(lo, min(lo + 2048, len(begins))) if doc_id is None or row["doc_ids"][i] == doc_id]
-                    ids = []
-                    for i in some:
-                        raw = inflate(row["payload"][begins[i]:row["ends"][i]])
-                        ids.append(np.frombuffer(raw, f"<u{len(raw) // row['n_tokens'][i]}").astype("<u4").tobytes())
-                    columns = [[row["part"]] * len(some), *([row[c][i] for i in some] for c in ("doc_ids", "starts", "n_tokens")), ids]
-                    yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(columns, target, strict=True)], schema=target)
+                some = [i for i in range(len(begins)) if doc_id is None or row["doc_ids"][i] == doc_id]
+                ids = []
+                for i in some:
+                    raw = inflate(row["payload"][begins[i]:row["ends"][i]])
+                    ids.append(np.frombuffer(raw, f"<u{len(raw) // row['n_tokens'][i]}").astype("<u4").tobytes())
+                columns = [[row["part"]] * len(some), *([row[c][i] for i in some] for c in ("doc_ids", "starts", "n_tokens")), ids]
+                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(columns, target, strict=True)], schema=target)
 
     needed = ["part", "dictionary_sha256", "doc_ids", "starts", "n_tokens", "ends", "payload"]
     # One offset for each task of the write: a few thousand rows at most.

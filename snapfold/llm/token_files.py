@@ -36,16 +36,15 @@ BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 18, 2000
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_SAMPLE = 1000
 SAMPLE_IDS = 8192
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 BLOCK_SCHEMA = ("part int, tokens_before bigint, tokens bigint, first_doc_id bigint, last_doc_id bigint, "
                 "dictionary_sha256 string, doc_ids array<bigint>, starts array<bigint>, n_tokens array<int>, "
                 "ends array<int>, payload binary")
 
-#: White space and the word after it. Byte-level BPE never merges across the start of such a run.
-_WORDS = re.compile(r"\s*\S+|\s+").findall
-#: Characters that Python counts as white space and the tokenizer does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]").search
+#: White space and the word after it. Byte-level BPE never merges across the start of such a run. Four control
+#: characters are white space to Python but not to the tokenizer.
+_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+").findall
 
 
 class WordEncoder:
@@ -54,21 +53,37 @@ class WordEncoder:
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
-        self.dtype = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
+        self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+        # A byte-level token spells each of its bytes as one character.
+        self.sizes = np.zeros(self.library.get_vocab_size(), np.int64)
+        for token, i in self.library.get_vocab().items():
+            self.sizes[i] = len(token)
         self.words: dict[str, bytes] = {}
-
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many at once where a blank at the start keeps each apart from the one before."""
+        apart = [w for w in words if w[0] in " \n" and not w[-1].isspace()]
+        groups = [apart[i:i + 1000] for i in range(0, len(apart), 1000)]
+        groups += [[w] for w in words if w[0] not in " \n" or w[-1].isspace()]
+        for group, found in zip(groups, self.library.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, self.dtype)
+            ends = np.cumsum([len(w.encode()) for w in group])
+            cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.dtype.itemsize
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(group, cuts.tolist(), strict=True):
+                self.words[word] = raw[start:end]
+                start = end
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Serialized ids of each text."""
-        split = [[t] if _SEPARATORS(t) else _WORDS(t) for t in batch]
-        words = self.words
-        if len(words) > CACHED_WORDS:
-            words.clear()
-        new = list({w for parts in split for w in parts if w not in words})
-        words.update(zip(new, self._ids(new), strict=True))
+        split = [_WORDS(t) for t in batch]
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.older = {}, self.words
+        words, older = self.words, self.older
+        new = {w for parts in split for w in parts if w not in words}
+        words.update((w, older[w]) for w in new if w in older)
+        self._learn([w for w in new if w not in words])
         return [b"".join(map(words.__getitem__, parts)) for parts in split]
 
 

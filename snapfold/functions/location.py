@@ -47,11 +47,12 @@ def normalize_area(value: Column | str, unit: Column | str) -> tuple[Column, Col
     """Convert acres to square feet (rounded to 2 places); a NULL unit means sqft.
 
     Returns ``(value decimal(20,4), unit string)``. Other units pass through.
+    An area too large for the type gives NULL.
     """
     v, u = _c(value), _c(unit)
     is_acre = F.lower(u).contains("acre")
-    out_value = (F.when(is_acre & v.isNotNull(), F.round(v * F.lit(SQFT_PER_ACRE), 2))
-                 .otherwise(v).cast(DecimalType(20, 4)))
+    out_value = (F.when(is_acre & v.isNotNull(), F.round(F.try_multiply(v, F.lit(SQFT_PER_ACRE)), 2))
+                 .otherwise(v).try_cast(DecimalType(20, 4)))
     out_unit = F.when(is_acre, F.lit("sqft")).otherwise(F.coalesce(u, F.lit("sqft")))
     return out_value, out_unit
 

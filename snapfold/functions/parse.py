@@ -97,9 +97,9 @@ def embedded_flag(explicit: Column | str, blob: Column | str, key: str) -> Colum
 
 
 def epoch_millis(col: Column | str) -> Column:
-    """Unsigned Unix milliseconds (fraction allowed) as a timestamp; else NULL."""
+    """Unsigned Unix milliseconds (fraction allowed) as a timestamp; else, or out of range, NULL."""
     text = F.trim(_c(col))
-    micros = (text.try_cast(DecimalType(38, 6)) * F.lit(1000)).try_cast("long")
+    micros = F.try_multiply(text.try_cast(DecimalType(38, 6)), F.lit(1000)).try_cast("long")
     return F.when(text.rlike(_UNSIGNED_NUMBER), F.timestamp_micros(micros))
 
 

@@ -1,8 +1,9 @@
 """Keyword classification: label text by the best-priority keyword it contains.
 
 Semantics: of the rules whose keyword occurs (as a substring) in the
-lower-cased text, the one with the smallest priority wins; equal priorities
-are broken by keyword. Rows whose text matches nothing, or is NULL, get NULL
+lower-cased text, the one with the smallest priority wins, NULL priorities
+last; equal priorities are broken by keyword. Rules without a keyword or a
+label are left out. Rows whose text matches nothing, or is NULL, get NULL
 and are kept; no row is ever multiplied.
 
 Two physical strategies give the same answer:
@@ -34,7 +35,7 @@ def _inline_rules(rules: DataFrame, lowered: Column, key_col: str, label_col: st
             .orderBy(F.col(priority_col).asc_nulls_last(), F.col(key_col).asc_nulls_last())
             .collect())
     return F.coalesce(*[F.when(lowered.contains(F.lit(r[key_col])), F.lit(r[label_col]).cast("string"))
-                        for r in rows if r[key_col] is not None], F.lit(None).cast("string"))
+                        for r in rows], F.lit(None).cast("string"))
 
 
 def keyword_classify(df: DataFrame, text: Column, rules: DataFrame, out_col: str,
@@ -44,6 +45,7 @@ def keyword_classify(df: DataFrame, text: Column, rules: DataFrame, out_col: str
 
     ``rules`` must already hold lower-cased keywords.
     """
+    rules = rules.where(F.col(key_col).isNotNull() & F.col(label_col).isNotNull())
     n_rules = rules.count()
     lowered = F.lower(text)
     if n_rules <= inline_limit:
@@ -57,9 +59,8 @@ def _classify_by_join(df: DataFrame, lowered: Column, rules: DataFrame, out_col:
                       key_col: str, label_col: str, priority_col: str) -> DataFrame:
     text_col = "_classify_text"
     keyed = df.withColumn(text_col, lowered)
-    rule_rows = (rules.where(F.col(key_col).isNotNull())
-                 .select(F.col(key_col).alias("k"), F.col(label_col).alias("v"),
-                         F.col(priority_col).alias("p"))
+    rule_rows = (rules.select(F.col(key_col).alias("k"), F.col(label_col).alias("v"),
+                              F.struct(F.col(priority_col).isNull().alias("none"), F.col(priority_col).alias("value")).alias("p"))
                  .withColumn("g_len", F.least(F.length("k"), F.lit(_GRAM)))
                  .withColumn("gram", F.substring("k", 1, _GRAM)))
     texts = keyed.select(text_col).where(F.col(text_col).isNotNull()).distinct()
@@ -80,7 +81,9 @@ def _classify_by_join(df: DataFrame, lowered: Column, rules: DataFrame, out_col:
     best_empty = empty.collect()[0]["best_empty"]
     labelled = keyed.join(matched, text_col, "left")
     if best_empty is not None:
-        fallback = F.struct(F.lit(best_empty["p"]).alias("p"), F.lit(best_empty["k"]).alias("k"),
+        priority = F.struct(F.lit(best_empty["p"]["none"]).alias("none"),
+                            F.lit(best_empty["p"]["value"]).cast(rules.schema[priority_col].dataType).alias("value"))
+        fallback = F.struct(priority.alias("p"), F.lit(best_empty["k"]).alias("k"),
                             F.lit(best_empty["v"]).alias("v"))
         labelled = labelled.withColumn(
             "best", F.when(F.col(text_col).isNull(), None)

@@ -1,18 +1,16 @@
 """Keep one whole row per key, chosen by an ordering.
 
-This is the "row_number() over (partition by key order by ...) = 1"
-pattern, written as an aggregation: ``max_by(struct(all columns),
-struct(order keys))``. Spark runs it as a partial aggregation before the
-shuffle, so a key that holds a large share of the rows (a listing re-scraped
-many times a day) is reduced to one row per input partition before it moves,
-instead of landing whole in one task.
+Written as ``row_number() = 1`` over a window. Spark then reads only the
+columns that the caller uses, and keeps each task's first row per key before
+the shuffle, so a key that holds a large share of the rows (a listing
+re-scraped many times a day) arrives as one row per input task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,18 +22,6 @@ class Desc:
     nulls_first: bool = False
 
 
-def _order_key(order: list[Desc | str]) -> Column:
-    fields = []
-    for i, spec in enumerate(order):
-        spec = Desc(spec) if isinstance(spec, str) else spec
-        if spec.nulls_first:
-            # NULL compares lowest inside a struct; a leading is-null flag
-            # lifts NULL rows above every value.
-            fields.append(F.col(spec.column).isNull().alias(f"_n{i}"))
-        fields.append(F.col(spec.column).alias(f"_o{i}"))
-    return F.struct(*fields)
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Desc | str]) -> DataFrame:
     """One row per key (NULL keys form one group): the greatest by ``order``.
 
@@ -43,11 +29,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Desc | str]) -> D
     ``Desc(col, nulls_first=True)``. Among rows equal on every order column
     an arbitrary one is kept. The output keeps the input's columns.
     """
-    payload_cols = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*[F.col(k) for k in keys])
-              .agg(F.max_by(F.struct(*payload_cols), _order_key(order)).alias("_row")))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in payload_cols]) \
-        .select(*df.columns)
+    specs = [Desc(o) if isinstance(o, str) else o for o in order]
+    newest = [F.col(s.column).desc_nulls_first() if s.nulls_first else F.col(s.column).desc_nulls_last() for s in specs]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest))
+    return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -52,11 +52,11 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a whole table."""
-    writer = df.write.mode("overwrite")
+    """Replace a whole table, partitions that ``df`` has no rows for included."""
+    writer = (clustered(df, partition_by[0]) if partition_by else df).write.mode("overwrite")
     if partition_by:
-        writer = clustered(df, partition_by[0]).write.mode("overwrite").partitionBy(*partition_by)
-    writer.parquet(path)
+        writer = writer.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path)
 
 
 def stage(spark: SparkSession, df: DataFrame, staging_path: str, partition_col: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stage(spark: SparkSession, df: DataFrame, staging_path: str, partition_col:
     Materialising cuts the lineage back to whatever ``df`` read, so the
     copy can safely overwrite a table that ``df`` was computed from.
     """
-    clustered(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
+    overwrite(df, staging_path, [partition_col])
     return spark.read.option("mergeSchema", "true").parquet(staging_path)
 
 
@@ -86,12 +86,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
 
     ``df`` must not read from ``path``; see :func:`overwrite_partitions`.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,
@@ -102,12 +97,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
     first, and the staged copy is what overwrites the target.
     """
     staged = stage(spark, df, staging_path, partition_col)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def materialize(df: DataFrame, target: str, kind: str = "table") -> DataFrame:

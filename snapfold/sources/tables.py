@@ -41,13 +41,13 @@ _PARSED_TABLES = (BRONZE, LANDING)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named table from a data folder.
+    """Read one named table from a data folder, with the columns of all its files.
 
     A parsed table whose scan yields fewer tasks than the cluster has cores
     (a small file with few row groups) is spread over all cores first; a
     large table already scans in many more partitions and is left as read.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name))
     if name in _PARSED_TABLES:
         df = spread(spark, df)
     return df

@@ -21,8 +21,8 @@ from snapfold.plans import analytics, ingest, models, pipeline, quality, reports
 from snapfold.session import checkpoint_root, new_workspace, prepare
 from snapfold.streaming import jobs as streaming
 from snapfold.sources.seed import seed_lookup
-from snapfold.sources.sinks import overwrite
-from snapfold.sources.tables import BRONZE, LANDING, RULES, read_table
+from snapfold.sources.sinks import is_folder, overwrite, read_if_exists
+from snapfold.sources.tables import BRONZE, BRONZE_COLUMNS, LANDING, RULES, read_table, table_path
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -516,21 +516,32 @@ def rebuild_listing_history_table(spark: SparkSession, data_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- streaming
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's files as a stream, whether it is one file or a folder of part files."""
+    schema, path = read_table(spark, data_dir, name).schema, table_path(data_dir, name)
+    if is_folder(spark, path):
+        return streaming.file_stream(spark, path, schema)
+    return streaming.file_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+
+
 def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = read_table(spark, data_dir, BRONZE).schema
-    return streaming.file_stream(spark, data_dir, schema, glob=f"{BRONZE}.parquet")
+    return _table_stream(spark, data_dir, BRONZE)
+
+
+def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written, with the columns of all its batches; no rows if it wrote nothing."""
+    written = read_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if written is None else written.drop("batch_id")
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing deliveries into bronze; returns every row the stream appended."""
     prepare(spark)
-    schema = read_table(spark, data_dir, LANDING).schema
     work = new_workspace(spark, "stream-ingest")
-    deliveries = streaming.file_stream(spark, data_dir, schema, glob=f"{LANDING}.parquet")
+    deliveries = _table_stream(spark, data_dir, LANDING)
     streaming.ingest_landing(spark, deliveries, read_table(spark, data_dir, BRONZE), f"{work}/appended",
                              f"{work}/checkpoint")
-    appended = spark.read.parquet(f"{work}/appended")
-    return appended.drop("batch_id")
+    return _read_sink(spark, f"{work}/appended", ", ".join(f"`{c}` string" for c in BRONZE_COLUMNS))
 
 
 def stream_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,7 +567,7 @@ def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "stream-alerts")
     streaming.price_change_alerts(spark, _bronze_stream(spark, data_dir), rules, f"{work}/alerts",
                                   f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/alerts").drop("batch_id")
+    return _read_sink(spark, f"{work}/alerts", streaming.ALERT_SCHEMA)
 
 
 def stream_late_row_drop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,11 +83,12 @@ class ParsedBatch:
     columns: list[str]      # bronze column order for this batch (new columns appended)
 
 
-def parse_deliveries(landing: DataFrame, stamp_instant: Column | None) -> ParsedBatch:
+def parse_deliveries(landing: DataFrame, stamp_instant: Column | None, require_keys: bool = True) -> ParsedBatch:
     """Parse every delivery into stamped bronze rows plus per-delivery header facts.
 
     ``stamp_instant`` is the load instant (a timestamp Column); when None each
-    delivery is stamped with its own ``arrived_at``.
+    delivery is stamped with its own ``arrived_at``. Deliveries that lack a
+    load-key column give no rows unless ``require_keys`` is off.
     """
     width = csv.header_width(landing)
     lines = csv.delivery_lines(landing, width).cache()
@@ -105,7 +106,7 @@ def parse_deliveries(landing: DataFrame, stamp_instant: Column | None) -> Parsed
     has_keys = F.lit(True)
     for c in LOAD_KEY_COLUMNS:
         has_keys = has_keys & F.array_contains(F.col("header"), c)
-    accepted = data.where(has_keys)
+    accepted = data.where(has_keys) if require_keys else data
     instant = F.col("arrived_at") if stamp_instant is None else stamp_instant
     columns = list(BRONZE_COLUMNS) + extra
     rows = accepted.select(

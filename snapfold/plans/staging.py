@@ -129,7 +129,8 @@ def _error_checks() -> list[tuple[str, Column]]:
     checks = []
     for raw, _ in DECIMAL_COLUMNS:
         checks.append((raw, parse_decimal(raw).isNull()))
-    checks.append(("lotAreaValue", parse_decimal("lotAreaValue", *LOT_PRECISION).isNull()))
+    # An area can also be too large once it is in square feet.
+    checks.append(("lotAreaValue", normalize_area(parse_decimal("lotAreaValue", *LOT_PRECISION), F.trim("lotAreaUnit"))[0].isNull()))
     for raw, _ in INTEGER_COLUMNS:
         checks.append((raw, parse_integer(raw).isNull()))
     for raw in COORDINATE_COLUMNS:

@@ -39,5 +39,5 @@ def read_csv_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """
     from snapfold.plans.ingest import parse_deliveries
 
-    parsed = parse_deliveries(read_deliveries(spark, paths), F.current_timestamp())
+    parsed = parse_deliveries(read_deliveries(spark, paths), F.current_timestamp(), require_keys=False)
     return parsed.rows.drop("ingested_time", "snapshot_date", "arrived_at", "delivery_id", "line_no")

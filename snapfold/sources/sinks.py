@@ -36,6 +36,22 @@ def has_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, as a table of several part files is."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def empty_partitions(spark: SparkSession, path: str, partition_col: str, values: list) -> None:
+    """Replace the listed partitions by ones without rows; values that have no partition are left out."""
+    columns = spark.read.option("mergeSchema", "true").parquet(path).drop(partition_col).limit(0)
+    for value in values:
+        folder = f"{path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if path_exists(spark, folder):
+            columns.write.mode("overwrite").parquet(folder)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet table with merged schemas, or None when it does not exist."""
     if not has_parquet(spark, path):

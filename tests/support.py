@@ -6,9 +6,15 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
+from functools import lru_cache
 
 import duckdb
 import pandas as pd
+from pyspark.sql import SparkSession
+
+from snapfold import jobs
+from snapfold.plans import models, staging
 
 
 def data_root() -> str:
@@ -20,6 +26,24 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+#: The models that report statements read, each as the batch job builds it.
+HISTORY_SQL, LATEST_LISTING_SQL = "SELECT * FROM history", "SELECT * FROM latest"
+DIM_PROPERTY_SQL, FACT_SNAPSHOT_SQL = "SELECT * FROM dim_property", "SELECT * FROM fact"
+
+
+@lru_cache(maxsize=None)
+def model_table(name: str, folder: str):
+    """One model over the tables in ``folder``, as an Arrow table."""
+    spark = SparkSession.getActiveSession()
+    builders = {
+        "staged": jobs.stage_listings, "history": jobs.rebuild_listing_history, "latest": jobs.listing_latest,
+        "dim_property": jobs.build_dim_property, "dim_date": jobs.build_dim_date,
+        "fact": lambda s, d: models.fact_from_history(jobs.rebuild_listing_history(s, d)),
+        "staged_full": lambda s, d: staging._enriched(*jobs._inputs(s, d)).withColumnRenamed("_district_source", "district_source"),
+    }
+    return builders[name](spark, folder).toArrow()
+
+
 def duck_query(sql: str, folder: str, tables=("listing_snapshots", "district_rules", "landing_files")) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -27,6 +51,9 @@ def duck_query(sql: str, folder: str, tables=("listing_snapshots", "district_rul
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in ("staged", "history", "latest", "dim_property", "dim_date", "fact", "staged_full"):
+        if re.search(rf"\b(FROM|JOIN)\s+{name}\b", sql, re.I):
+            con.register(name, model_table(name, folder))
     return con.execute(sql).df()
 
 

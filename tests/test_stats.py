@@ -8,15 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapfold import jobs
-from snapfold.plans import model_sql as rsql
 from snapfold.plans import stats
-from support import data_dir, duck_query
+from support import HISTORY_SQL, LATEST_LISTING_SQL, data_dir, duck_query
 
 STATES = ["FOR_SALE", "PENDING", "SOLD", "FOR_RENT", "OFF_MARKET"]
 
 
 def _history_pdf(folder):
-    return duck_query(rsql.HISTORY_SQL, data_dir(folder))
+    return duck_query(HISTORY_SQL, data_dir(folder))
 
 
 def test_duplicate_clusters_match_union_find(spark):
@@ -99,7 +98,7 @@ def test_repeat_index_matches_dense_least_squares(spark):
 
 
 def test_price_model_matches_numpy(spark):
-    latest = duck_query(rsql.LATEST_LISTING_SQL, data_dir("sf0.1"))
+    latest = duck_query(LATEST_LISTING_SQL, data_dir("sf0.1"))
     rows = latest[(latest["listing_status"] == "FOR_SALE") & latest["price"].notna() & latest["living_area"].notna()
                   & latest["bedrooms"].notna() & latest["bathrooms"].notna()]
     got = {r["vegas_district"]: r for r in jobs.price_model_by_district(spark, data_dir("sf0.1")).collect()}

@@ -13,14 +13,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from snapfold import jobs
 from snapfold.functions import parse_timestamp
 from snapfold.plans import models, pipeline
-from snapfold.plans import model_sql as rsql
 from snapfold.plans import report_sql as q
 from snapfold.sources.seed import seed_lookup
 from snapfold.sources.tables import read_table
 from snapfold.streaming import jobs as streaming
-from support import assert_same_rows, data_dir, duck_query
+from support import HISTORY_SQL, LATEST_LISTING_SQL, assert_same_rows, data_dir, duck_query
 from test_ingest import brute_force
 
 FOLDER = "sf0.001"
@@ -77,7 +77,7 @@ def test_stream_history_survives_restart(spark, prepared, scratch):
 
     _two_runs(run, paths, scratch)
     got = models.conform_history(pipeline.read_history(spark, out))
-    assert_same_rows(got, duck_query(rsql.HISTORY_SQL, data_dir(FOLDER)))
+    assert_same_rows(got, duck_query(HISTORY_SQL, data_dir(FOLDER)))
 
 
 def test_stream_latest_state_survives_restart(spark, prepared, scratch):
@@ -89,7 +89,7 @@ def test_stream_latest_state_survives_restart(spark, prepared, scratch):
         streaming.maintain_latest_state(spark, stream, rules, sink, os.path.join(scratch, "ck"))
 
     _two_runs(run, paths, scratch)
-    assert_same_rows(streaming.read_latest_state(spark, sink), duck_query(rsql.LATEST_LISTING_SQL, data_dir(FOLDER)))
+    assert_same_rows(streaming.read_latest_state(spark, sink), duck_query(LATEST_LISTING_SQL, data_dir(FOLDER)))
 
 
 def test_stream_alerts_independent_of_batches(spark, prepared, scratch):
@@ -139,3 +139,23 @@ def test_late_row_counts_cover_every_row_in_one_batch(spark, prepared, scratch):
     total = read_table(spark, data_dir(FOLDER), "listing_snapshots").where(
         parse_timestamp("extracted_at").isNotNull()).count()
     assert got.agg(F.sum("rows")).collect()[0][0] == total
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    """Bronze and landing in part files with unlike columns: the streams give what the batch jobs give."""
+    small, folder = data_dir("sf0.001"), f"{scratch}/tables"
+    for table in ("listing_snapshots", "landing_files", "district_rules"):
+        rows = spark.read.parquet(f"{small}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    assert_same_rows(jobs.stream_latest_state(spark, folder), jobs.listing_latest(spark, small).toPandas())
+    loaded = jobs.stream_snapshot_ingest(spark, folder)
+    assert loaded.count() == jobs.load_snapshot_files(spark, small).count()
+    assert "batch_id" not in loaded.columns
+
+
+def test_ingest_stream_without_new_rows_is_empty(spark, scratch):
+    folder = f"{scratch}/tables"
+    for table in ("listing_snapshots", "landing_files"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+        (rows.limit(0) if table == "landing_files" else rows).write.parquet(f"{folder}/{table}.parquet")
+    assert jobs.stream_snapshot_ingest(spark, folder).count() == 0

@@ -75,19 +75,23 @@ class CausalAttention:
         self.p = {"query": near(ids, SIZE), "key": near(ids, SIZE), "value": near(ids, SIZE), "self": near(ids, SIZE),
                   "distance": np.zeros(WINDOW, np.float32), "class": near(SIZE, CLASSES), "class0": np.zeros(CLASSES, np.float32),
                   "member": near(CLASSES, SIZE, MEMBERS), "member0": np.zeros((CLASSES, MEMBERS), np.float32)}
+        self.small = False  # whether no attention score can be too large for exp()
 
     def _look_back(self, w: Windows) -> tuple:
+        """Queries, keys, values, attention weights with their sums, what each position knows, and all distances."""
         p, apart = self.p, np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
         query, key, value = p["query"][w.seen[:, CONTEXT:]], p["key"][w.seen], p["value"][w.seen]
-        bias = np.where(apart >= 0, p["distance"][np.maximum(apart, 0)], np.float32(-1e9))
+        query *= np.float32(SIZE ** -0.5)
         weight = query @ key.transpose(0, 2, 1)
-        weight *= np.float32(SIZE ** -0.5)
-        weight += bias
-        weight += np.where(w.in_view, np.float32(0), np.float32(-1e9))[:, None]
-        np.exp(np.minimum(weight, np.float32(60), out=weight), out=weight)
-        weight /= weight.sum(2, keepdims=True) + np.float32(1e-30)
-        hidden = np.tanh(weight @ value + p["self"][w.seen[:, CONTEXT:]])
-        return query, key, value, weight, hidden, np.maximum(apart, 0)
+        weight += np.where(apart >= 0, p["distance"][np.maximum(apart, 0)], np.float32(-1e9))
+        edge = np.flatnonzero(~w.in_view.all(1))
+        weight[edge] += np.where(w.in_view[edge], np.float32(0), np.float32(-1e9))[:, None]
+        if not self.small:
+            np.minimum(weight, np.float32(60), out=weight)
+        np.exp(weight, out=weight)
+        total = weight.sum(2, keepdims=True) + np.float32(1e-30)
+        hidden = np.tanh(weight @ value / total + p["self"][w.seen[:, CONTEXT:]])
+        return query, key, value, weight, hidden, np.maximum(apart, 0), total
 
     @staticmethod
     def _chosen(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +119,8 @@ class CausalAttention:
 
     def _gradient(self, w: Windows) -> dict:
         p = self.p
-        query, key, value, weight, hidden, apart = self._look_back(w)
+        query, key, value, weight, hidden, apart, total = self._look_back(w)
+        weight /= total
         grad, back = {k: np.zeros_like(v) for k, v in p.items()}, np.zeros_like(hidden)
         flat, target = hidden[w.real], w.following[w.real]
         scale = np.float32(1 / max(1, len(target)))
@@ -136,10 +141,9 @@ class CausalAttention:
         slope = back @ value.transpose(0, 2, 1)
         slope = weight * (slope - (slope * weight).sum(2, keepdims=True))
         np.add.at(grad["distance"], apart, slope.sum(0))
-        slope *= np.float32(SIZE ** -0.5)
         now = w.seen[:, CONTEXT:]
         for name, ids, values in (("self", now, back), ("value", w.seen, weight.transpose(0, 2, 1) @ back),
-                                  ("query", now, slope @ key), ("key", w.seen, slope.transpose(0, 2, 1) @ query)):
+                                  ("query", now, slope @ key * np.float32(SIZE ** -0.5)), ("key", w.seen, slope.transpose(0, 2, 1) @ query)):
             order = np.argsort(ids, axis=None, kind="stable")
             found, first = np.unique(ids.ravel()[order], return_index=True)
             grad[name][found] = np.add.reduceat(values.reshape(-1, SIZE)[order], first)
@@ -156,6 +160,8 @@ class CausalAttention:
                 second[k] += np.float32(0.01) * (slope ** 2 - second[k])
                 pace = rate * min(1, 1.6 * (1 - step / steps) + 0.02)
                 self.p[k] -= np.float32(pace / (1 - 0.9 ** step)) * first[k] / (np.sqrt(second[k] / np.float32(1 - 0.99 ** step)) + np.float32(1e-7))
+        longest = [np.linalg.norm(self.p[k], axis=1).max() for k in ("query", "key")]
+        self.small = bool(longest[0] * longest[1] * SIZE ** -0.5 + self.p["distance"].max() < 60)
 
 
 class LanguageModel:

@@ -52,8 +52,10 @@ def price_trend(fact: DataFrame) -> DataFrame:
                                     F.avg(F.col("price").cast("double")).alias("mean_price"))
     med = exact_median(rows, ["month"], "price", "median_price")
     cur = agg.join(med, "month")
-    prev = cur.select(F.add_months(F.col("month"), 1).alias("month"), F.col("mean_price").alias("prev_mean_price"))
-    out = cur.join(prev, "month", "left")
+    # One row per month is left, so a single window over all of them is small.
+    by_month = Window.partitionBy(F.lit(0)).orderBy("month")
+    adjacent = F.lag("month").over(by_month) == F.add_months("month", -1)
+    out = cur.withColumn("prev_mean_price", F.when(adjacent, F.lag("mean_price").over(by_month)))
     return out.select("month", "listings", "snapshots", "mean_price", "median_price", "prev_mean_price",
                       (F.lit(100.0) * (F.col("mean_price") - F.col("prev_mean_price")) / F.col("prev_mean_price"))
                       .alias("mean_change_pct"))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators import calendar
 from snapfold.functions import parse_timestamp
-from snapfold.plans import analytics, ingest, models, pipeline, quality, reports, staging, stats
+from snapfold.plans import analytics, ingest, market, models, pipeline, quality, reports, staging, stats
 from snapfold.session import checkpoint_root, new_workspace, prepare
 from snapfold.streaming import jobs as streaming
 from snapfold.sources.seed import seed_lookup
-from snapfold.sources.sinks import is_folder, overwrite, read_if_exists
+from snapfold.sources.sinks import is_folder, materialize, overwrite, read_if_exists
 from snapfold.sources.tables import BRONZE, BRONZE_COLUMNS, LANDING, RULES, read_table, table_path
 
 
@@ -48,6 +48,11 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fact_from_history(history(spark, data_dir))
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as the table ``name`` in a fresh folder and read it back."""
+    return materialize(df, f"{new_workspace(df.sparkSession, 'tables')}/{name}")
+
+
 # ---------------------------------------------------------------- staging
 
 def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +61,8 @@ def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_district_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword lookup with lower-cased keywords."""
-    return _inputs(spark, data_dir)[1]
+    """Publish the keyword lookup with lower-cased keywords."""
+    return _published(_inputs(spark, data_dir)[1].coalesce(1), "district_lookup")
 
 
 def current_price_and_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +90,13 @@ def listing_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_property(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Type 1 property dimension."""
-    return models.dim_property(history(spark, data_dir))
+    """Write the Type 1 property dimension."""
+    return _published(models.dim_property(history(spark, data_dir)), "dim_property")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free calendar over the history's snapshot days."""
-    return models.dim_date(history(spark, data_dir))
+    """Write the gap-free calendar over the history's snapshot days."""
+    return _published(models.dim_date(history(spark, data_dir)), "dim_date")
 
 
 def fact_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +169,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     s = staged(spark, data_dir).checkpoint()
     h = models.history_from_staged(s).checkpoint()
     f = models.fact_from_history(h)
-    return quality.quality_report(s, h, models.listing_latest(h), models.dim_property(h), models.dim_date(h),
-                                  f, models.fact_latest(f))
+    report = quality.quality_report(s, h, models.listing_latest(h), models.dim_property(h), models.dim_date(h),
+                                    f, models.fact_latest(f))
+    return _published(report.coalesce(1), "quality_report")
 
 
 def bronze_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +239,8 @@ def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 2 versions of each property's location attributes with validity intervals."""
-    return analytics.scd2_location_history(history(spark, data_dir))
+    """Write the Type 2 versions of each property's location attributes with validity intervals."""
+    return _published(analytics.scd2_location_history(history(spark, data_dir)), "dim_property_versions")
 
 
 def calendar_extended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,6 +388,30 @@ def as_of_month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
                                                models.dim_date(h), 7)
 
 
+def listing_price_history_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily for-sale listings and their exact median asking price per district."""
+    h = history(spark, data_dir)
+    return market.listing_price_history_by_district(models.fact_from_history(h), models.dim_property(h))
+
+
+def monthly_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly new listings, sales, inventory, median ask and months of supply, with subtotals."""
+    h = history(spark, data_dir)
+    return market.monthly_market_report(h, models.dim_property(h))
+
+
+def time_to_pending_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of for-sale listings still unsold after each number of days, by district."""
+    h = history(spark, data_dir)
+    return market.time_to_pending_survival(h, models.dim_property(h))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current for-sale listings valued by their five nearest comparable sales."""
+    h = history(spark, data_dir)
+    return market.comparable_sales(models.listing_latest(h), h)
+
+
 # ---------------------------------------------------------------- ingest
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +496,25 @@ def daily_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_counts(spark, result)
 
 
+def landing_to_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting deliveries and bring all models up to date; returns the history rows this changed.
+
+    The models of the bronze table as it stood are built first, so the run
+    itself only adds the new load.
+    """
+    bronze, rules = _inputs(spark, data_dir)
+    landing = _landing(spark, data_dir)
+    out = new_workspace(spark, "delivery-day")
+    pipeline.update_history(spark, staging.stage_listings(bronze, rules), out, f"{out}/_work/before")
+    pipeline.update_fact(spark, out, f"{out}/_work/before")
+    now = max(t for t in (_bronze_now(bronze), _load_instant(landing)) if t) + dt.timedelta(seconds=1)
+    loaded = ingest.load_deliveries(spark, landing, bronze, f"{out}/bronze_appends", now, f"{out}/_work/load")
+    grown = bronze.unionByName(loaded.appended, allowMissingColumns=True)
+    overwrite(loaded.audit.coalesce(1), f"{out}/load_audit")
+    pipeline.daily_model_run(spark, grown, rules, out, now)
+    return models.conform_history(pipeline.read_history(spark, out)).where(F.col("ingested_time") == F.lit(now))
+
+
 def resume_after_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run over all of bronze stops after rewriting its first history days; the rerun repairs them.
 
@@ -567,7 +616,7 @@ def stream_price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "stream-alerts")
     streaming.price_change_alerts(spark, _bronze_stream(spark, data_dir), rules, f"{work}/alerts",
                                   f"{work}/checkpoint")
-    return _read_sink(spark, f"{work}/alerts", streaming.ALERT_SCHEMA)
+    return streaming.read_alerts(spark, f"{work}/alerts")
 
 
 def stream_late_row_drop(spark: SparkSession, data_dir: str) -> DataFrame:

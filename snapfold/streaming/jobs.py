@@ -12,26 +12,25 @@ that is re-run after a failure is never applied twice.
 * :func:`maintain_latest_state` -- each property's latest row as streaming
   aggregation state.
 * :func:`price_change_alerts` -- alerts when a property's price differs from
-  its previous row, with the last price per property as state.
+  its previous row, the same however loads are cut into micro-batches.
 * :func:`late_row_counts` -- rows per extraction day with a watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from snapfold.functions import parse_timestamp
-from snapfold.operators import kernels
 from snapfold.operators.incremental import merge_newest
+from snapfold.operators.joins import join_on_keys
 from snapfold.operators.latest import latest_per_key
 from snapfold.plans import models
 from snapfold.plans.ingest import new_rows, parse_deliveries
 from snapfold.plans.pipeline import HISTORY, _write_days, read_history
 from snapfold.plans.staging import STAGED_COLUMNS, stage_listings
-from snapfold.sources.sinks import day_filter, read_if_exists, replace_partitions
+from snapfold.sources.sinks import day_filter, overwrite, read_if_exists, replace_partitions
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
@@ -146,28 +145,69 @@ def read_latest_state(spark: SparkSession, sink: str) -> DataFrame:
 
 ALERT_SCHEMA = ("source_property_id string, extracted_at timestamp, ingested_time timestamp, "
                 "old_price decimal(18,2), new_price decimal(18,2), listing_status string")
-_PRICE_STATE = "ingested_time timestamp, extracted_at timestamp, price decimal(18,2)"
+
+
+def price_changes(rows: DataFrame, last: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Alerts for rows of whole loads, and each property's last price after them.
+
+    ``last`` holds the last prices before these loads. Rows are compared within
+    their load; of other loads a property only sees the last price. A listing
+    that is scraped very often is so spread over its loads.
+    """
+    load = ["source_property_id", "ingested_time"]
+    ends = rows.groupBy(*load).agg(F.max_by("price", F.struct("extracted_at", "price")).alias("price")).withColumn("_here", F.lit(True))
+    if last is not None:
+        ends = ends.unionByName(last.select(*load, "price", F.lit(False).alias("_here")))
+    earlier = F.lag("price").over(Window.partitionBy("source_property_id").orderBy("ingested_time"))
+    before = ends.withColumn("_before", earlier).where("_here").select(*load, "_before")
+    within = F.lag("price").over(Window.partitionBy(*load).orderBy("extracted_at", "price"))
+    old = F.coalesce("_within", "_before")
+    alerts = (join_on_keys(rows.withColumn("_within", within), before, load, "left").where(old != F.col("price"))
+              .select("source_property_id", "extracted_at", "ingested_time", old.alias("old_price"), F.col("price").alias("new_price"), "listing_status"))
+    newest = ends.groupBy("source_property_id").agg(F.max_by("price", "ingested_time").alias("price"), F.max("ingested_time").alias("ingested_time"))
+    return alerts, newest
 
 
 def price_change_alerts(spark: SparkSession, bronze_stream: DataFrame, rules: DataFrame, sink: str,
                         checkpoint: str) -> None:
     """Append an alert whenever a property's price differs from its previous row.
 
-    Arrival order is (ingested_time, extracted_at, price); rows without an
-    id or a price are ignored. The last row per property is kept as state
-    with ``applyInPandasWithState``, so only one property's rows of one
-    micro-batch are in a task's memory at a time.
+    Arrival order is (ingested_time, extracted_at, price); rows without an id or
+    a price are ignored. Loads arrive in order, but one load may be spread over
+    several micro-batches, so its rows are held until a later load shows that it
+    is complete. Held rows and last prices are kept beside the sink in two
+    folders written in turn: a replayed batch still finds what it started from.
     """
     staged = (stage_listings(bronze_stream, rules)
               .where(F.col("source_property_id").isNotNull() & F.col("price").isNotNull())
               .select("source_property_id", "extracted_at", "ingested_time", "price", "listing_status"))
-    alerts = staged.groupBy("source_property_id").applyInPandasWithState(
-        kernels.price_alerts, ALERT_SCHEMA, _PRICE_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(spark, batch.withColumn("batch_id", F.lit(batch_id)), sink, "batch_id")
-
-    _run(alerts.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+        state = read_if_exists(spark, f"{sink}_state/{(batch_id + 1) % 2}")
+        held, last = (None, None) if state is None else (state.where("not complete").select(*batch.columns), state.where("complete"))
+        rows = (batch if held is None else batch.unionByName(held)).persist()
+        newest = rows.agg(F.max("ingested_time")).first()[0]
+        if newest is not None:
+            open_load = F.col("ingested_time") == F.lit(newest)
+            alerts, last = price_changes(rows.where(~open_load), last)
+            kept = last.withColumn("complete", F.lit(True)).unionByName(
+                rows.where(open_load).withColumn("complete", F.lit(False)), allowMissingColumns=True)
+            overwrite(kept.withColumn("batch_id", F.lit(batch_id)), f"{sink}_state/{batch_id % 2}")
+            replace_partitions(spark, alerts.withColumn("batch_id", F.lit(batch_id)), sink, "batch_id")
+        rows.unpersist()
+
+    _run(staged.writeStream.foreachBatch(write_batch), checkpoint)
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """All alerts delivered to ``sink``, and those of the newest load as far as it has arrived."""
+    states = [s for slot in (0, 1) if (s := read_if_exists(spark, f"{sink}_state/{slot}")) is not None]
+    if not states:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    state = max(states, key=lambda s: s.first()["batch_id"])
+    alerts, _ = price_changes(state.where("not complete").drop("complete", "batch_id"), state.where("complete"))
+    delivered = read_if_exists(spark, sink)
+    return alerts if delivered is None else delivered.drop("batch_id").unionByName(alerts)
 
 
 # -------------------------------------------------------------- late rows

@@ -18,7 +18,7 @@ from snapfold.functions import parse_timestamp
 from snapfold.plans import models, pipeline
 from snapfold.plans import report_sql as q
 from snapfold.sources.seed import seed_lookup
-from snapfold.sources.tables import read_table
+from snapfold.sources.tables import BRONZE_COLUMNS, read_table
 from snapfold.streaming import jobs as streaming
 from support import HISTORY_SQL, LATEST_LISTING_SQL, assert_same_rows, data_dir, duck_query
 from test_ingest import brute_force
@@ -101,10 +101,27 @@ def test_stream_alerts_independent_of_batches(spark, prepared, scratch):
         streaming.price_change_alerts(spark, stream, rules, sink, os.path.join(scratch, "ck"))
 
     _two_runs(run, paths, scratch)
-    got = spark.read.parquet(sink).drop("batch_id")
+    got = streaming.read_alerts(spark, sink)
     assert_same_rows(got, duck_query(q.STREAM_PRICE_CHANGE_ALERTS_SQL, data_dir(FOLDER)))
 
 
+@pytest.mark.parametrize("cuts", [(), (2,), (1, 2, 3, 4)])
+def test_stream_alerts_when_a_load_is_split(spark, scratch, cuts):
+    """Made-up loads: the second one arrives out of order and over several micro-batches."""
+    def row(load, hour, price):
+        cells = {"zpid": "1", "ingested_time": f"2025-07-0{load} 12:00:00", "extracted_at": f"2025-07-01 {hour:02}:00:00", "price": str(price)}
+        return tuple(cells.get(c) for c in BRONZE_COLUMNS)
+
+    schema = ", ".join(f"`{c}` string" for c in BRONZE_COLUMNS)
+    rows = [row(1, 1, 10), row(2, 4, 30), row(2, 2, 10), row(2, 3, 20), row(3, 5, 30)]
+    rules = seed_lookup(spark.createDataFrame([], "keyword string, district string, priority int"))
+    landing, sink = os.path.join(scratch, "landing"), os.path.join(scratch, "alerts")
+    for start, end in zip((0, *cuts), (*cuts, len(rows))):
+        spark.createDataFrame(rows[start:end], schema).coalesce(1).write.mode("append").parquet(landing)
+        streaming.price_change_alerts(spark, streaming.file_stream(spark, landing, spark.read.parquet(landing).schema), rules, sink, os.path.join(scratch, "ck"))
+    assert sorted((int(r.old_price), int(r.new_price)) for r in streaming.read_alerts(spark, sink).collect()) == [(10, 20), (20, 30)]
+
+
 def test_stream_ingest_matches_batch_rules(spark, scratch):
     d = data_dir(FOLDER)
     landing_table = read_table(spark, d, "landing_files")

@@ -89,7 +89,7 @@ class CausalAttention:
         if not self.small:
             np.minimum(weight, np.float32(60), out=weight)
         np.exp(weight, out=weight)
-        total = weight.sum(2, keepdims=True) + np.float32(1e-30)
+        total = (weight.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, FRESH, 1) + np.float32(1e-30)
         hidden = np.tanh(weight @ value / total + p["self"][w.seen[:, CONTEXT:]])
         return query, key, value, weight, hidden, np.maximum(apart, 0), total
 
@@ -107,14 +107,28 @@ class CausalAttention:
         # Few windows at a time, so that their attention weights stay in the processor's cache.
         hidden = np.concatenate([self._look_back(part)[4][part.real] for at in range(0, len(w.seen), TOGETHER)
                                  for part in [Windows(*(a[at:at + TOGETHER] for a in w))]])
-        target = w.following[w.real]
-        group, member = np.divmod(target, MEMBERS)
-        out, _ = self._chosen(hidden @ self.p["class"] + self.p["class0"], group)
-        order = np.argsort(group, kind="stable")
+        group, member = np.divmod(w.following[w.real], MEMBERS)
+        order = np.argsort(group.astype(np.uint8), kind="stable")
         edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        hidden, member = hidden[order], member[order]
+        # Ids of one class take their class and member scores from one product.
+        p, found = self.p, np.empty(len(order), np.float32)
+        tables = np.concatenate([np.broadcast_to(p["class"], (CLASSES, SIZE, CLASSES)), p["member"]], 2)
+        firsts = np.concatenate([np.broadcast_to(p["class0"], (CLASSES, CLASSES)), p["member0"]], 1)
+        halves = np.repeat(np.eye(2, dtype=np.float32), [CLASSES, MEMBERS], 0)
+        bounded = (np.abs(tables).sum(1) + np.abs(firsts)).max() < 80  # as |hidden| <= 1, no score is too large for exp()
         for c in np.flatnonzero(np.diff(edges)):
-            some = order[edges[c]:edges[c + 1]]
-            out[some] += self._chosen(hidden[some] @ self.p["member"][c] + self.p["member0"][c], member[some])[0]
+            some = slice(edges[c], edges[c + 1])
+            scores = hidden[some] @ tables[c]
+            scores += firsts[c]
+            if not bounded:
+                for half in (scores[:, :CLASSES], scores[:, CLASSES:]):
+                    half -= half.max(1, keepdims=True)
+            taken = scores[:, c] + scores[np.arange(len(scores)), CLASSES + member[some]]
+            np.exp(scores, out=scores)
+            found[some] = taken - np.log(scores @ halves).sum(1)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def _gradient(self, w: Windows) -> dict:

@@ -7,11 +7,13 @@ Windows overlap, so that each id is scored once, with earlier ids before it in
 view. It is trained in numpy on a bounded sample.
 
 Word counts come from every training document. A word's probability is the
-even mixture of its share of the corpus, for words frequent enough to be sent
-to all tasks, and of the model's probability of its spelling in context.
+even mixture of its share of the corpus and of the model's probability of its
+spelling in context.
 
-Counts of the other words are joined to the documents that hold them. Such a
-word makes up at most one in FREQUENT_WORDS of the corpus, so no join key is hot.
+Counts of frequent words are sent to all tasks. Counts of the other words are
+joined to the documents that hold them, together with the probability of each
+spelling. Such a word makes up at most one in FREQUENT_WORDS of the corpus, so no
+join key is hot.
 """
 
 from __future__ import annotations
@@ -257,22 +259,29 @@ def score_texts(df: DataFrame, training: DataFrame, ranks_path: str, id_col: str
                 place = np.minimum(np.searchsorted(words, mine), max(0, len(words) - 1))
                 hit = words[place] == mine if len(words) else np.zeros(len(mine), bool)
                 count = np.where(hit, uses[place], 0) if len(words) else np.zeros(len(mine))
-                rows.append((n + 1, int(hit.sum()), float(np.log10(count[hit] + SMOOTHING).sum()), mine[~hit],
-                             _mixed(raw[start:end], spelling, token_ends, count / max(1, total))))
+                by_word = _spelled_words(raw[start:end], spelling, token_ends)[:n + 1]
+                rows.append((n + 1, int(hit.sum()), float(np.log10(count[hit] + SMOOTHING).sum()), mine[~hit], by_word[~hit],
+                             float(np.logaddexp(np.log(count[hit] / max(1, total)), by_word[hit]).sum())))
         return [ids, *zip(*rows)]
 
-    scored = stored(map_columns(df, [id_col, text_col], f"`{id_col}` {kind}, n_tokens bigint, hits bigint, part double, rare array<bigint>, score double",
-                                run), "scored")
-    rare = scored.select(id_col, F.explode("rare").alias("word")).join(counts, "word", "left") \
-        .groupBy(id_col).agg(F.count("uses").alias("_hits"), F.sum(F.log10(F.coalesce("uses", F.lit(0)) + SMOOTHING)).alias("_part"))
+    scored = stored(map_columns(df, [id_col, text_col], f"`{id_col}` {kind}, n_tokens bigint, hits bigint, part double, rare array<bigint>, "
+                                "spelling array<double>, mixed double", run), "scored")
+    # log(share + exp(spelling)), written so that neither very small number is lost.
+    share = F.log(F.col("uses") / max(1, total))
+    mixed = F.when(F.col("uses").isNull(), F.col("spelling")).otherwise(
+        F.greatest(share, "spelling") + F.log1p(F.exp(-F.abs(share - F.col("spelling")))))
+    rare = scored.select(id_col, F.explode(F.arrays_zip("rare", "spelling")).alias("_")).select(id_col, F.col("_.rare").alias("word"), "_.spelling") \
+        .join(counts, "word", "left").groupBy(id_col).agg(
+            F.count("uses").alias("_hits"), F.sum(F.log10(F.coalesce("uses", F.lit(0)) + SMOOTHING)).alias("_part"), F.sum(mixed).alias("_mixed"))
     scale = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return scored.join(rare, id_col, "left").select(
         id_col, "n_tokens", (F.col("hits") + F.coalesce("_hits", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("bigint").alias("train_tokens"),
-        (F.col("part") + F.coalesce("_part", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"), "score")
+        (F.col("part") + F.coalesce("_part", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
+        ((F.col("mixed") + F.coalesce("_mixed", F.lit(0.0)) - F.col("n_tokens") * float(np.log(2))) / float(np.log(10))).alias("score"))
 
 
-def _mixed(raw: np.ndarray, spelling: np.ndarray, token_ends: np.ndarray, share: np.ndarray) -> float:
-    """log10 probability of a text: each word by its share of the corpus and by its spelling, in equal parts.
+def _spelled_words(raw: np.ndarray, spelling: np.ndarray, token_ends: np.ndarray) -> np.ndarray:
+    """Log-probability of the spelling of each word of a text, and of its end.
 
     White space after another character always begins a new id, so ids never
     span two words. White space belongs to the word after it; at the text's end
@@ -281,6 +290,4 @@ def _mixed(raw: np.ndarray, spelling: np.ndarray, token_ends: np.ndarray, share:
     blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
     word_ends = np.flatnonzero(~blank & np.append(blank[1:], True)) + 1
     after = np.searchsorted(token_ends, word_ends, "left") + 1
-    by_word = np.add.reduceat(spelling, np.concatenate([[0], after])) if len(spelling) > 1 else spelling
-    by_word = by_word[:len(share)]
-    return float(np.logaddexp(np.log(np.maximum(share, 1e-300)), by_word).sum() - np.log(2) * len(share)) / float(np.log(10))
+    return np.add.reduceat(spelling, np.concatenate([[0], after])) if len(spelling) > 1 else spelling

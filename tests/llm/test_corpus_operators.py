@@ -208,6 +208,16 @@ def test_language_model_scores(spark, odd, odd_rows):
     assert got[33].score > 1.2 * got[33].base_score
 
 
+def test_rare_words_count_in_the_language_model_score(spark, monkeypatch):
+    training = spark.createDataFrame([(i, prose(i, 120)) for i in range(60)], "doc_id long, text string")
+    few = spark.createDataFrame([(i, prose(i, 40) + " unseen") for i in range(50, 70)], "doc_id long, text string")
+    every = {r.doc_id: r for r in attention_lm.score_texts(few, training, RANKS).collect()}
+    # Now only words that make up more than a fiftieth of the corpus are sent to the tasks.
+    monkeypatch.setattr(attention_lm, "FREQUENT_WORDS", 50)
+    for r in attention_lm.score_texts(few, training, RANKS).collect():
+        assert r.score == pytest.approx(every[r.doc_id].score) and r.n_known == every[r.doc_id].n_known < r.n_tokens
+
+
 def test_held_out_split_is_the_crc_of_the_id(spark):
     rows = spark.range(50).select("id", jobs.id_remainder(10, "id").alias("r")).collect()
     assert all(r.r == zlib.crc32(str(r.id).encode()) % 10 for r in rows)

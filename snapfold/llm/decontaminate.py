@@ -1,20 +1,20 @@
 """Find benchmark items in documents.
 
-1. A SimHash fingerprint is taken of every item-sized window of words, at every
-   word of every document. Window sums come from running sums, so a window
-   costs the same at any size.
-2. Fingerprints within RADIUS bits of an item's are found through BLOCKS blocks
-   of bits: if two fingerprints differ in at most RADIUS bits, some block
-   differs in at most RADIUS // BLOCKS, so looking up every value that near
-   misses none.
-3. Each candidate is confirmed by the exact similarity of its shingles to the
-   item's, each shingle weighted by how often it occurs.
+1. Items and documents become rows of shingles, runs of SHINGLE_WORDS words. A
+   passage that is similar enough lacks only a few of an item's shingles, so it
+   holds at least one of any choice of more than that many. These are the item's
+   anchors, taken among the shingles that are rarest in the benchmark.
+2. Every shingle of every document is looked up among the anchors. This misses
+   no passage, wherever it was cut, replaced or added to.
+3. Around each anchor found, the stretch most like the item is measured exactly,
+   each shingle weighted by how often it occurs.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,37 +25,22 @@ from snapfold.llm.common import LETTER_SPLIT, map_columns, mix, text_bytes, text
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS, BLOCKS = 7, 4
-SIZE_RATIO = 1.25
-LONGEST_WINDOW = 250
 ITEMS_AT_ONCE = 50_000
-RUN_BYTES = 1 << 16
+RUN_BYTES = 1 << 18
 
+_PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
-def _votes(words: np.ndarray) -> np.ndarray:
-    """Running counts of each of the 64 hash bits, a byte for each, eight to an integer.
-
-    Counts spill into their neighbour when a byte is full, but the difference of
-    two rows is right as long as the window between them has at most 255 words.
-    """
-    sums = np.zeros((len(words) + 1, 8), np.uint64)
-    np.cumsum(np.unpackbits(words.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=sums[1:])
-    return sums
-
-
-def _fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the window of ``size`` words at every position: the bits that most of its words have."""
-    counts = (sums[size:] - sums[:-size]).view(np.uint8).ravel()
-    return np.packbits(counts > size // 2).view(np.uint64)
 
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the run of ``size`` words at every position."""
+    joined = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for place in range(size if len(joined) else 0):
+        joined += words[place:place + len(joined)] * _PLACES[place]
+    return mix(joined)
 
-def _shingles(words: np.ndarray) -> list[bytes]:
-    size = min(SHINGLE_WORDS, len(words))
-    raw = words.tobytes()
-    return [raw[8 * i:8 * (i + size)] for i in range(len(words) - size + 1)]
 
-
-def _documents(raw: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+def _words(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some texts, and where each text starts among them (and the last one ends)."""
     # Accented capitals, from À to Þ, are folded here; the table of LETTER_SPLIT only knows single bytes.
     second = np.flatnonzero(raw[:-1] == 0xC3) + 1
     capital = second[(raw[second] < 0x9F) & (raw[second] != 0x97)]
@@ -63,94 +48,97 @@ def _documents(raw: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         raw = raw.copy()
         raw[capital] += 0x20
     words, counts = word_hashes(raw, ends, LETTER_SPLIT)
-    return np.split(words, np.cumsum(counts)[:-1])
-
+    return words, np.concatenate([[0], np.cumsum(counts)])
 
-def _words_of(column: pa.Array) -> list[np.ndarray]:
-    return _documents(*text_bytes(column)) if len(column) else []
 
+def most_similar(stretch: list[int], item: Counter) -> tuple[float, int, int]:
+    """(similarity, first, last + 1) of the part of ``stretch`` most like ``item``; similarity 0 if none reaches SIMILARITY.
 
-def weighted_similarity(a: Counter, b: Counter) -> float:
-    """Shared shingle weight over total shingle weight."""
-    return (a & b).total() / max(1, (a | b).total())
+    Similarity is shared shingle weight over total shingle weight.
+    """
+    total = item.total()
+    least, longest = math.ceil(total * SIMILARITY - 1e-9), math.floor(total / SIMILARITY + 1e-9)
+    hits, best = [i for i, s in enumerate(stretch) if s in item], (0.0, 0, 0)
+    for k, first in enumerate(hits):
+        within = hits[k:bisect_left(hits, first + longest, k)]
+        if len(within) < least:
+            continue
+        left, shared = dict(item), 0
+        for at in within:
+            if left[stretch[at]]:
+                left[stretch[at]] -= 1
+                shared += 1
+                similarity = shared / (total + at - first + 1 - shared)
+                if similarity > best[0] and similarity >= SIMILARITY:
+                    best = (similarity, first, at + 1)
+        if best[0] == 1:
+            break
+    return best
 
 
 class ItemIndex:
-    """Benchmark items by the blocks of their fingerprints."""
+    """Benchmark items by their anchors."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        words = _words_of(pa.array([t for _, t in items], pa.string()))
-        self.items = [(i, w, Counter(_shingles(w))) for (i, _), w in zip(items, words, strict=True) if len(w)]
-        longest = max((len(w) for _, w, _ in self.items), default=0)
-        self.gap = longest // 4 + 1
-        sizes = [1]
-        while sizes[-1] < min(longest, LONGEST_WINDOW):
-            sizes.append(min(LONGEST_WINDOW, max(sizes[-1] + 1, int(sizes[-1] * SIZE_RATIO))))
-        anchors: dict[int, list] = {}
-        for n, (_, words, _) in enumerate(self.items):
-            size = max(s for s in sizes if s <= len(words))
-            sums = _votes(words)
-            prints = _fingerprints(sums, size)
-            # The item's first and last window of that size: an edit at one end leaves the other as it was.
-            for at in {0, len(words) - size}:
-                anchors.setdefault(size, []).append((int(prints[at]), n, at))
-        width = 64 // BLOCKS
-        near = [sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1) for bits in combinations(range(width), k)]
+        column = pa.array([t for _, t in items], pa.string())
+        words, starts = _words(*text_bytes(column)) if items else (np.zeros(0, np.uint64), np.zeros(1, int))
+        self.items, found = [], []
+        for (key, _), start, end in zip(items, starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+            if end > start:
+                size = min(SHINGLE_WORDS, end - start)
+                self.items.append((key, size, Counter(_shingles(words[start:end], size).tolist())))
+        uses = Counter()
+        for _, _, shingles in self.items:
+            uses.update(shingles.keys())
+        for n, (_, size, shingles) in enumerate(self.items):
+            weight = shingles.total() - math.ceil(shingles.total() * SIMILARITY - 1e-9) + 1
+            for shingle in sorted(shingles, key=uses.__getitem__):
+                found.append((size, shingle, n))
+                weight -= shingles[shingle]
+                if weight <= 0:
+                    break
         self.groups = []
-        for size, found in sorted(anchors.items()):
-            prints = np.array([f[0] for f in found], np.uint64)
-            values = prints.view(np.uint16).reshape(-1, BLOCKS)
-            known = np.zeros((BLOCKS, 1 << width), bool)
-            for block in range(BLOCKS):
-                known[block, (values[:, block, None] ^ np.array(near, np.uint16)).ravel()] = True
-            self.groups.append((size, prints, np.array([f[1] for f in found]), np.array([f[2] for f in found]), known))
-
-    def _near(self, prints: np.ndarray, anchors: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and anchors whose fingerprints differ in at most RADIUS bits."""
-        blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
-        maybe = known[0][blocks[:, 0]]
-        for block in range(1, BLOCKS):
-            maybe |= known[block][blocks[:, block]]
-        at = np.flatnonzero(maybe)
-        found = [np.argwhere(np.bitwise_count(prints[some, None] ^ anchors) <= RADIUS) + [lo, 0]
-                 for lo in range(0, len(at), rows) for some in [at[lo:lo + rows]]] if (rows := max(1, (1 << 20) // len(anchors))) and len(at) else []
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), int)
-        return at[pairs[:, 0]], pairs[:, 1]
-
-    def search(self, documents: list[np.ndarray]) -> list[tuple[int, int, float, int, int]]:
+        for size in sorted({f[0] for f in found}):
+            mine = sorted(f[1:] for f in found if f[0] == size)
+            anchors = np.array([a for a, _ in mine], np.uint64)
+            # A table of the anchors' first bits passes over nearly all other shingles.
+            shift = np.uint64(64 - max(16, (32 * len(anchors)).bit_length()))
+            known = np.zeros(1 << (64 - int(shift)), bool)
+            known[anchors >> shift] = True
+            self.groups.append((size, anchors, np.array([n for _, n in mine]), shift, known))
+
+    def search(self, words: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, float, int, int]]:
         """(document, item id, similarity, first word, words) of the best match of each item in each document."""
-        if not self.items or not documents:
-            return []
-        # Between documents lies a gap of unlike words, so an item cut off at a document's end is found too.
-        sizes = np.array([len(d) for d in documents])
-        starts = np.cumsum(sizes + self.gap) - sizes
-        words = mix(np.arange(1, int(sizes.sum()) + self.gap * (len(sizes) + 1) + 1, dtype=np.uint64))
-        for start, document in zip(starts, documents, strict=True):
-            words[start:start + len(document)] = document
-        sums, best, seen = _votes(words), {}, set()
-        for size, anchors, item_of, offset, known in self.groups:
-            if size >= len(words):
-                continue
-            at, which = self._near(_fingerprints(sums, size), anchors, known)
-            for position, anchor in zip(at.tolist(), which.tolist(), strict=True):
-                n, first = int(item_of[anchor]), position - int(offset[anchor])
-                document = max(0, int(np.searchsorted(starts, position + size // 2, "right")) - 1)
-                if (document, n, first) in seen:
-                    continue
-                seen.add((document, n, first))
-                item, item_words, shingles = self.items[n]
-                low, high = first - starts[document] - SHINGLE_WORDS, first - starts[document] + len(item_words) + SHINGLE_WORDS
-                low = max(0, int(low))
-                stretch = _shingles(documents[document][low:max(low, int(high))]) if len(item_words) >= SHINGLE_WORDS else \
-                    [documents[document][i:i + len(item_words)].tobytes() for i in range(low, int(high) - len(item_words) + 1)]
-                hits = [i for i, s in enumerate(stretch) if s in shingles]
-                if not hits:
-                    continue
-                similarity = weighted_similarity(Counter(stretch[hits[0]:hits[-1] + 1]), shingles)
-                if similarity >= SIMILARITY and similarity > best.get((document, n), (0,))[0]:
-                    span = hits[-1] - hits[0] + min(SHINGLE_WORDS, len(item_words))
-                    best[document, n] = (similarity, low + hits[0], span)
-        return [(d, self.items[n][0], *found) for (d, n), found in best.items()]
+        out = []
+        for size, anchors, item_of, shift, known in self.groups:
+            shingles = _shingles(words, size)
+            at = np.flatnonzero(known[shingles >> shift])
+            document = np.searchsorted(starts, at, "right") - 1
+            inside = at + size <= starts[document + 1]
+            at, document = at[inside], document[inside]
+            low, high = (np.searchsorted(anchors, shingles[at], side) for side in ("left", "right"))
+            times = high - low
+            which = item_of[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            at, document = np.repeat(at, times), np.repeat(document, times)
+            order = np.lexsort((at, which, document))
+            at, which, document = at[order], which[order], document[order]
+            edges = np.flatnonzero(np.diff(document, prepend=-1) | np.diff(which, prepend=-1))
+            for first, last in zip(edges.tolist(), [*edges[1:].tolist(), len(at)]):
+                d, (key, _, item) = int(document[first]), self.items[which[first]]
+                start, end = int(starts[d]), int(starts[d + 1]) - size + 1
+                reach, best = math.floor(item.total() / SIMILARITY + 1e-9), (0.0, 0, 0)
+                places = at[first:last]
+                # Anchors near each other lie in one stretch.
+                for some in np.split(places, np.flatnonzero(np.diff(places) >= reach) + 1):
+                    low = max(start, int(some[0]) - reach + 1)
+                    similarity, a, b = most_similar(shingles[low:min(end, int(some[-1]) + reach)].tolist(), item)
+                    if similarity > best[0]:
+                        best = (similarity, low - start + a, b - a + size - 1)
+                    if similarity == 1:
+                        break
+                if best[0]:
+                    out.append((d, key, *best))
+        return out
 
 
 def find_benchmark_items(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -176,8 +164,8 @@ def find_benchmark_items(df: DataFrame, benchmark: DataFrame, id_col: str = "doc
             keys, out = ids.to_pylist(), []
             raw, ends = text_bytes(column)
             for at, to in text_runs(ends, RUN_BYTES):
-                documents = _documents(raw[ends[at]:ends[to]], ends[at:to + 1] - ends[at])
-                out += [(keys[at + d], *rest) for d, *rest in index.search(documents)]
+                found = index.search(*_words(raw[ends[at]:ends[to]], ends[at:to + 1] - ends[at]))
+                out += [(keys[at + d], *rest) for d, *rest in found]
             return list(zip(*out)) or [[]] * 5
 
         part = map_columns(df, [id_col, text_col], schema, run)

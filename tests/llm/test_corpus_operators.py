@@ -121,6 +121,31 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     assert Counter((r.doc_id, r.item_id) for r in found) == {(1, 0): 2, (2, 5): 1, (4, 9): 1, (7, 92): 1}
 
 
+def test_edited_benchmark_items_match_brute_force(spark):
+    rng = random.Random(11)
+    items = [(i, " ".join(f"{rng.choice(WORDS)}{rng.randrange(40)}" for _ in range(rng.randint(15, 90)))) for i in range(60)]
+    documents, expected = [], {}
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+
+    for i, text in items:
+        for edit in ("end", "both", "replace", "insert"):
+            for size in range(1, 13):
+                words = text.split()
+                middle = rng.randrange(5, len(words) - 5)
+                passage = {"end": words[:-size], "both": words[size // 2:len(words) - size // 2], "replace": words[:middle] + ["new"] * size + words[middle + size:],
+                           "insert": words[:middle] + ["new"] * size + words[middle:]}[edit]
+                mine, item = shingles(passage), shingles(words)
+                if (mine & item).total() >= 0.8 * (mine | item).total():
+                    expected[len(documents), i] = (mine & item).total() / (mine | item).total()
+                documents.append((len(documents), " ".join([prose(i, 30), *passage, prose(i + size, 30)])))
+    found = decontaminate.find_benchmark_items(spark.createDataFrame(documents, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r.doc_id, r.item_id): r.similarity for r in found}
+    assert len(expected) > 500 and all(got.get(k, 0) >= s - 1e-9 for k, s in expected.items())
+
+
 def test_patterns_follow_their_rules_and_the_model_adds_other_forms():
     # Made-up personal data.
     rng, people = random.Random(8), []

@@ -7,9 +7,11 @@ not its articles.
 
 Two facts of the markup sharpen this. Lines of a menu, footer, advert or the
 like are compared by their place in the page, so a menu counts as shared even
-if its links differ. Lines of an article are never compared, so syndicated or
-repeated paragraphs stay. What markup declares to be furniture is dropped even
-where no neighbour shares it.
+if its links differ. What markup declares to be furniture is dropped even where
+no neighbour shares it. Lines of an article that makes up most of the page's own
+text are not compared, so syndicated or repeated paragraphs stay. Where most of
+that text stands outside, as beside teasers marked up as articles, all lines are
+compared alike.
 """
 
 from __future__ import annotations
@@ -160,14 +162,21 @@ def shared_lines(mine: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
+def _own_lines(lines: list[Line], neighbour: list[Line], spared: str | None) -> list[Line]:
+    """Lines outside furniture that the neighbour lacks; those in the place ``spared`` are kept without comparison."""
+    compared = [i for i, line in enumerate(lines) if line.place != spared]
+    shared = shared_lines([lines[i].key for i in compared], [n.key for n in neighbour if n.place != spared])
+    gone = {compared[i] for i in shared}
+    return [line for i, line in enumerate(lines) if i not in gone and line.place != FURNITURE]
+
+
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
     """The page's own text: lines that the neighbour lacks, blocks joined by an empty line."""
-    open_lines = [i for i, line in enumerate(lines) if line.place != ARTICLE]
-    shared = shared_lines([lines[i].key for i in open_lines], [n.key for n in neighbour if n.place != ARTICLE])
-    gone = {open_lines[i] for i in shared}
-    left = [line for i, line in enumerate(lines) if i not in gone and line.place != FURNITURE]
-    article = [line for line in left if line.place == ARTICLE]
-    return "\n\n".join(line.text for line in article or left)
+    own = _own_lines(lines, neighbour, ARTICLE)
+    size = {place: sum(len(line.text) for line in own if line.place == place) for place in (ARTICLE, FREE)}
+    if size[FREE] > size[ARTICLE] > 0:
+        own = _own_lines(lines, neighbour, None)
+    return "\n\n".join(line.text for line in own)
 
 
 def _neighbours(pages: Iterator[tuple]) -> Iterator[tuple]:

@@ -195,6 +195,16 @@ def test_main_text_leaves_furniture_and_keeps_repeated_paragraphs(spark):
     assert got == {i: f"Title {i}\n\nSame & shared line\n\nOwn {i}" for i in range(3)} | {10 + i: f"Text {i}" for i in range(3)} | {20: ""}
 
 
+def test_main_text_beside_an_article_teaser_stays():
+    page = ("<body><div>Site name</div><article><h2>Read this too</h2></article><div><p>First paragraph of page {0}.</p><p>Second paragraph of page {0}.</p></div>"
+            "<div>All rights reserved</div>")
+    one, two = (page_diff.page_lines(page.format(i)) for i in range(2))
+    assert page_diff.main_text(one, two) == "First paragraph of page 0.\n\nSecond paragraph of page 0."
+    headed = "<body><div>Site name</div><div>By author {0}</div><article><p>The long text of article {0}.</p><p>Said twice.</p></article>"
+    one, two = (page_diff.page_lines(headed.format(i)) for i in range(2))
+    assert page_diff.main_text(one, two) == "By author 0\n\nThe long text of article 0.\n\nSaid twice."
+
+
 def test_longest_common_subsequence():
     rng = random.Random(6)
     for _ in range(300):

@@ -4,7 +4,10 @@ The model reads lower-cased text as subword ids. One layer of causal
 self-attention with relative positions looks back over a window, and the next
 id is predicted in two steps, first its class and then the id within the class.
 Windows overlap, so that each id is scored once, with earlier ids before it in
-view. It is trained in numpy on a bounded sample.
+view. Its ids are chosen by their counts in all training documents. It starts from
+weights fitted to a sample; then every training document is learnt from once, in
+Spark tasks that each go on from the shared weights. After each of ROUNDS rounds
+the weights of all tasks are averaged.
 
 Word counts come from every training document. A word's probability is the
 even mixture of its share of the corpus and of the model's probability of its
@@ -18,6 +21,7 @@ join key is hot.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfold.llm.byte_bpe import load_ranks
-from snapfold.llm.common import hash_sample, map_columns, stored, text_bytes, text_runs, texts, word_hashes
+from snapfold.llm.common import hash_sample, map_arrow, map_columns, stored, text_bytes, text_runs, texts, word_hashes
 
 FREQUENT_WORDS = 1 << 20
-TRAINING_DOCUMENTS = 1500
+STARTING_DOCUMENTS = 1500
+ROUNDS, LEARNERS = 3, 256
+BATCH, RATE = 128, 0.002
 CLASSES = MEMBERS = 32
 SIZE = 24
 CONTEXT, FRESH = 16, 32
@@ -37,6 +43,7 @@ WINDOW = CONTEXT + FRESH
 TOGETHER = 64
 SMOOTHING = 0.1
 RUN_BYTES = 1 << 19
+RUN_IDS = 1 << 17
 END_WORD = np.uint64(0x5EED)
 END, OTHER = 0, 1
 
@@ -166,50 +173,120 @@ class CausalAttention:
         return grad
 
     def fit(self, w: Windows, steps: int = 900, batch: int = 64, rate: float = 0.01) -> None:
-        """Train with Adam on random windows."""
-        first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        rng = np.random.default_rng(4)
+        """Train on random windows."""
+        adam, rng = Adam(self.p), np.random.default_rng(4)
         for step in range(1, steps + 1):
             some = rng.integers(0, len(w.seen), batch)
-            for k, slope in self._gradient(Windows(*(part[some] for part in w))).items():
-                first[k] += np.float32(0.1) * (slope - first[k])
-                second[k] += np.float32(0.01) * (slope ** 2 - second[k])
-                pace = rate * min(1, 1.6 * (1 - step / steps) + 0.02)
-                self.p[k] -= np.float32(pace / (1 - 0.9 ** step)) * first[k] / (np.sqrt(second[k] / np.float32(1 - 0.99 ** step)) + np.float32(1e-7))
+            adam.step(self._gradient(Windows(*(part[some] for part in w))), rate * min(1, 1.6 * (1 - step / steps) + 0.02))
+        self.set_weights(self.p)
+
+    def learn(self, runs: Iterator[Windows], rate: float) -> int:
+        """Train on every window once and return their number."""
+        adam, rng, done = Adam(self.p), np.random.default_rng(6), 0
+        for w in runs:
+            order = rng.permutation(len(w.seen))
+            for some in np.array_split(order, -(-len(order) // BATCH)):
+                adam.step(self._gradient(Windows(*(part[some] for part in w))), rate)
+            done += len(order)
+        return done
+
+    def set_weights(self, weights: dict) -> None:
+        self.p = weights
         longest = [np.linalg.norm(self.p[k], axis=1).max() for k in ("query", "key")]
         self.small = bool(longest[0] * longest[1] * SIZE ** -0.5 + self.p["distance"].max() < 60)
 
 
+class Adam:
+    """Changes weights in place by the Adam rule."""
+
+    def __init__(self, weights: dict):
+        self.weights, self.steps = weights, 0
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+
+    def step(self, gradient: dict, pace: float) -> None:
+        self.steps += 1
+        for k, slope in gradient.items():
+            first, second = self.first[k], self.second[k]
+            first += np.float32(0.1) * (slope - first)
+            second += np.float32(0.01) * (slope ** 2 - second)
+            self.weights[k] -= np.float32(pace / (1 - 0.9 ** self.steps)) * first / (np.sqrt(second / np.float32(1 - 0.99 ** self.steps)) + np.float32(1e-7))
+
+
 class LanguageModel:
-    """The attention model with the subword ids it knows; all other ids share one entry evenly."""
+    """The attention model with the subword ids it knows; all other ids share one entry by their uses."""
 
-    def __init__(self, ranks_path: str, sample: list[str]):
+    def __init__(self, ranks_path: str, uses: np.ndarray):
         self.ranks_path = ranks_path
-        bpe = load_ranks(ranks_path)
-        encoded = [bpe.encode(_fold(t)) for t in sample]
-        uses = np.bincount(np.concatenate(encoded) if encoded else np.zeros(0, int), minlength=len(bpe.sizes))
         known = np.argsort(-uses, kind="stable")[:CLASSES * MEMBERS - 2]
         known = known[uses[known] > 0]
-        self.entry = np.full(len(bpe.sizes), OTHER, np.int16)
+        self.entry = np.full(len(uses), OTHER, np.int16)
         self.entry[known] = np.arange(2, len(known) + 2)
-        self.other = -np.log(max(1, len(bpe.sizes) - len(known)))
+        others = np.where(self.entry == OTHER, uses + SMOOTHING, 0)
+        self.share = np.log(np.where(self.entry == OTHER, others / max(others.sum(), SMOOTHING), 1))
         self.attention = CausalAttention()
-        if encoded:
-            self.attention.fit(cut_windows([self._entries(ids) for ids in encoded]))
 
-    def _entries(self, ids: np.ndarray) -> np.ndarray:
+    def entries(self, ids: np.ndarray) -> np.ndarray:
         return np.concatenate([[END], self.entry[ids], [END]])
 
+    def windows(self, column: pa.Array) -> Iterator[Windows]:
+        """Windows over a column of id lists, some texts at a time."""
+        ends, ids = column.offsets.to_numpy(), column.values.to_numpy()
+        for a, b in text_runs(ends, RUN_IDS):
+            yield cut_windows([self.entries(ids[start:end]) for start, end in zip(ends[a:b], ends[a + 1:b + 1])])
+
     def spell(self, batch: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each folded text the log-probability of every id and of the end, and the byte at which each id ends."""
         bpe = load_ranks(self.ranks_path)
         ids = [bpe.encode(t) for t in batch]
-        entries = [self._entries(i) for i in ids]
-        found = self.attention.log_probabilities(cut_windows(entries)).astype(np.float64)
-        found[np.concatenate([e[1:] for e in entries]) == OTHER] += self.other
+        found = self.attention.log_probabilities(cut_windows([self.entries(i) for i in ids])).astype(np.float64)
+        found += np.concatenate([np.append(self.share[i], 0) for i in ids])
         return list(zip(np.split(found, np.cumsum([len(i) + 1 for i in ids])[:-1]), [np.cumsum(bpe.sizes[i]) for i in ids], strict=True))
 
 
+def train_model(training: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
+    """The language model after learning from every text of ``training``; without texts it is untrained."""
+    spark, kind = training.sparkSession, training.schema[id_col].dataType.simpleString()
+
+    def encode(keys: pa.Array, column: pa.Array):
+        bpe = load_ranks(ranks_path)
+        return keys, [bpe.encode(_fold(t)).astype(np.int32) for t in texts(column)]
+
+    def count(column: pa.Array):
+        uses = np.bincount(column.flatten().to_numpy())
+        return np.flatnonzero(uses), uses[uses > 0]
+
+    encoded = stored(map_columns(training, [id_col, text_col], f"`{id_col}` {kind}, ids array<int>", encode), "encoded")
+    counts = map_columns(encoded, ["ids"], "id int, uses bigint", count).groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
+    uses = np.zeros(len(load_ranks(ranks_path).sizes), np.int64)
+    uses[counts["id"].to_numpy()] = counts["uses"].to_numpy()
+    model = LanguageModel(ranks_path, uses)
+    sample = hash_sample(encoded, id_col, STARTING_DOCUMENTS).orderBy(id_col).select("ids").toArrow()["ids"].combine_chunks()
+    if not len(sample):
+        return model
+    model.attention.fit(Windows(*(np.concatenate(part) for part in zip(*model.windows(sample)))))
+    for turn in range(ROUNDS):
+        shared = spark.sparkContext.broadcast(model)
+
+        def learn(batches, shared=shared, rate=RATE * (1 - turn / ROUNDS)):
+            # The broadcast model is used by other tasks of the same process, so its weights are copied.
+            model, mine = shared.value, CausalAttention()
+            mine.set_weights({k: v.copy() for k, v in model.attention.p.items()})
+            windows = mine.learn((w for b in batches if b.num_rows for w in model.windows(b.column(0))), rate)
+            if windows:
+                yield pa.RecordBatch.from_pydict({"windows": [windows], "weights": [np.concatenate([v.ravel() for v in mine.p.values()]).tobytes()]})
+
+        # At most LEARNERS sets of weights come back, however large the corpus is.
+        some = encoded.where(F.pmod(F.xxhash64(F.lit(5), id_col), F.lit(ROUNDS)) == turn).select("ids").coalesce(LEARNERS)
+        found = map_arrow(some, learn, "windows bigint, weights binary").collect()
+        if found:
+            total = sum(r.windows for r in found)
+            mean = sum(np.frombuffer(r.weights, np.float32) * np.float32(r.windows / total) for r in found)
+            old = model.attention.p
+            parts = np.split(mean, np.cumsum([v.size for v in old.values()])[:-1])
+            model.attention.set_weights({k: part.reshape(v.shape) for (k, v), part in zip(old.items(), parts, strict=True)})
+    return model
+
+
 def word_counts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, uses) over all texts, words as 64-bit hashes; every text also counts one END_WORD."""
 
@@ -230,8 +307,8 @@ def score_texts(df: DataFrame, training: DataFrame, ranks_path: str, id_col: str
     smoothed word counts) and score (log10 probability by the model). Words are
     split at white space, upper-case ASCII read as lower case. NULL and empty
     texts consist of the end alone. Ids must be unique; without training texts
-    every base_score is 0 and the model is untrained. The attention model
-    learns from about TRAINING_DOCUMENTS texts, the counts from all.
+    every base_score is 0 and the model is untrained. Model and counts learn from
+    all training texts.
     """
     spark = df.sparkSession
     counts = stored(word_counts(training, text_col), "words")
@@ -239,9 +316,7 @@ def score_texts(df: DataFrame, training: DataFrame, ranks_path: str, id_col: str
     # At most FREQUENT_WORDS words can each make up more than that share of all words.
     frequent = counts.where(F.col("uses") * FREQUENT_WORDS > total).toArrow().sort_by("word")
     words, uses = frequent["word"].to_numpy(), frequent["uses"].to_numpy().astype(np.float64)
-    sample = hash_sample(training.select(id_col, text_col), id_col, TRAINING_DOCUMENTS)
-    model = LanguageModel(ranks_path, [r[0] or "" for r in sample.select(text_col).collect()])
-    shared = spark.sparkContext.broadcast((words, uses, model))
+    shared = spark.sparkContext.broadcast((words, uses, train_model(training, ranks_path, id_col, text_col)))
     kind = df.schema[id_col].dataType.simpleString()
 
     def run(ids: pa.Array, column: pa.Array):

@@ -253,6 +253,21 @@ def test_rare_words_count_in_the_language_model_score(spark, monkeypatch):
         assert r.score == pytest.approx(every[r.doc_id].score) and r.n_known == every[r.doc_id].n_known < r.n_tokens
 
 
+def test_language_model_learns_from_documents_outside_its_first_sample(spark, monkeypatch):
+    monkeypatch.setattr(attention_lm, "STARTING_DOCUMENTS", 20)
+    rng = random.Random(12)
+    few = [" ".join(rng.choice(["quartz", "jigsaw", "vortex", "haiku"]) for _ in range(150)) for _ in range(31)]
+    rows = [(i, prose(i, 100)) for i in range(400)] + [(10_000 + i, t) for i, t in enumerate(few[1:])]
+    training = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    sample = {r.doc_id for r in common.hash_sample(training, "doc_id", 20).collect()}
+    training = training.where(~F.col("doc_id").isin([i for i in sample if i >= 10_000]))
+    model = attention_lm.train_model(training, RANKS)
+    monkeypatch.setattr(attention_lm, "ROUNDS", 0)
+    start = attention_lm.train_model(training, RANKS)
+    assert (model.entry[byte_bpe.load_ranks(RANKS).encode(few[0])] != attention_lm.OTHER).all()
+    assert model.spell(few[:1])[0][0].mean() > start.spell(few[:1])[0][0].mean() + 0.1
+
+
 def test_held_out_split_is_the_crc_of_the_id(spark):
     rows = spark.range(50).select("id", jobs.id_remainder(10, "id").alias("r")).collect()
     assert all(r.r == zlib.crc32(str(r.id).encode()) % 10 for r in rows)

@@ -1,10 +1,12 @@
 """Document fingerprints from closed syncmers.
 
 A text is a row of words. A run of KMER_WORDS words is chosen when the smallest
-hash among its word pairs belongs to its first or its last pair. Whether a run
-is chosen depends on its own words alone, so a passage gives the same anchors
-wherever it stands and an edit changes only the anchors it touches. The
-anchors, in text order, are the fingerprint.
+hash among its words belongs to its first or its last word. Whether a run is
+chosen depends on its own words alone, so a passage gives the same anchors
+wherever it stands and an edit changes only the anchors it touches. Of two runs
+that follow each other at least one is chosen, so any four words in a row that
+an edit leaves alone keep an anchor. The anchors, in text order, are the
+fingerprint.
 
 Everything is built from DataFrame functions.
 """
@@ -14,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KMER_WORDS = 8
-PAIRS = KMER_WORDS - 1
+KMER_WORDS = 3
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: scripts written without blanks.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"[{UNSPACED}]|[^{UNSPACED}\s\p{{Z}}]+"
 NEIGHBOUR_ROWS = 64
 MAX_BUCKETS = 1_000_000
 
@@ -23,19 +27,18 @@ MAX_BUCKETS = 1_000_000
 def with_anchors(df: DataFrame, text_col: str, anchors_col: str) -> DataFrame:
     """Add the anchors of a text as an array of int.
 
-    Words are what stands between blanks. A text in which no run is chosen, as
-    in very short ones, is one anchor as a whole. NULL reads as the empty text.
+    Words are what stands between white space, and single characters in scripts
+    written without it. A text of up to KMER_WORDS words is one run. NULL reads
+    as the empty text.
     """
-    words, pairs = f"_words_{anchors_col}", f"_pairs_{anchors_col}"
+    words, hashes = f"_words_{anchors_col}", f"_hashes_{anchors_col}"
     chosen = F.expr(
-        f"transform(filter(sequence(0, size({words}) - {KMER_WORDS}), "
-        f"i -> array_min(slice({pairs}, i + 1, {PAIRS})) IN ({pairs}[i], {pairs}[i + {PAIRS - 1}])), "
+        f"transform(filter(sequence(0, size({words}) - {KMER_WORDS}), i -> least({hashes}[i], {hashes}[i + 2]) <= {hashes}[i + 1]), "
         f"i -> hash(slice({words}, i + 1, {KMER_WORDS})))")
-    return (df.withColumn(words, F.split(F.coalesce(F.col(text_col), F.lit("")), " "))
-            .withColumn(pairs, F.expr(f"transform({words}, (w, i) -> hash(w, get({words}, i + 1)))"))
-            .withColumn(anchors_col, F.when(F.size(words) >= KMER_WORDS, chosen).otherwise(F.array()))
-            .withColumn(anchors_col, F.when(F.size(anchors_col) > 0, F.col(anchors_col)).otherwise(F.array(F.hash(words))))
-            .drop(words, pairs))
+    return (df.withColumn(words, F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD), F.lit(0)))
+            .withColumn(hashes, F.transform(words, lambda w: F.hash(w)))
+            .withColumn(anchors_col, F.when(F.size(words) > KMER_WORDS, chosen).otherwise(F.array(F.hash(words))))
+            .drop(words, hashes))
 
 
 def fingerprint(anchors: Column) -> Column:

@@ -186,6 +186,14 @@ def test_anchors_do_not_depend_on_what_stands_around(spark):
     assert {r.doc_id: r.next_doc_id for r in near} == {i: ids[k - 1] for k, i in enumerate(ids)}
 
 
+def test_short_and_unspaced_texts_keep_anchors_through_an_edit(spark):
+    halves = [(prose(i, 4 + i % 4), prose(50 + i, 5)) for i in range(20)]
+    pairs = [(f"{a} {b}", f"{a} other words end this text") for a, b in halves]
+    pairs += [("今天天气很好我们去公园", "今天天气很好他在家里睡觉"), ("one\nword\na\nline\nhere", "one\nword\na\nline\nthere")]
+    df = syncmers.with_anchors(syncmers.with_anchors(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    assert all(0 < r.near < 1 for r in df.select(syncmers.likeness(F.col("x"), F.col("y")).alias("near")).collect())
+
+
 def test_main_text_leaves_furniture_and_keeps_repeated_paragraphs(spark):
     page = ("<html><head><title>t</title><script>x='</p>'</script></head><body><nav><a href=/>Home {0}</a></nav><div class='cookie-notice'>Accept</div>"
             "<article><h1>Title&nbsp;{0}</h1><p>Same &amp; shared<br>line<p>Own {0}<section class=comments><p>Nice!</p></section></article><footer>© {0}</footer>")

@@ -87,7 +87,7 @@ _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
     known = _powers.get(base)
     if known is None or len(known) < n:
@@ -148,8 +148,8 @@ def word_hashes(raw: np.ndarray, ends: np.ndarray, split: np.ndarray = BLANK_SPL
     first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[1:-1]))
     after = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[2:])) + 1
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(folded * _powers_of(_BASE, n), dtype=np.uint64, out=sums[1:])
-    hashes = mix((sums[after] - sums[first]) * _powers_of(pow(_BASE, -1, 1 << 64), n)[first])
+    np.cumsum(folded * powers_of(_BASE, n), dtype=np.uint64, out=sums[1:])
+    hashes = mix((sums[after] - sums[first]) * powers_of(pow(_BASE, -1, 1 << 64), n)[first])
     return hashes, np.diff(np.searchsorted(first, ends))
 
 

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfold.llm import attention_lm, byte_bpe, decontaminate, near_dups, page_diff, passage_quality, pii, sharding, syncmers, token_files
+from snapfold.llm import attention_lm, byte_bpe, decontaminate, near_dups, page_diff, passage_quality, pii, repeated_passages, sharding, syncmers
+from snapfold.llm import target_sampling, token_alignment, token_files
 from snapfold.session import new_workspace
 
 QUALITY_THRESHOLD = 0.3
@@ -120,3 +121,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     scores = attention_lm.score_texts(docs, docs.where(id_remainder(10) != 0), tokenizer_file("byte_bpe_50k.tiktoken"))
     return scores.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents with at least 20 words, favouring those whose words are usual in the benchmark."""
+    return target_sampling.resample_to_target(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.rate_alignments(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes and more that occur more than once."""
+    cleaned = repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

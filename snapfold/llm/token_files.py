@@ -35,7 +35,7 @@ from snapfold.llm.common import chunks, hash_sample, map_arrow, texts
 BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 18, 2000
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_SAMPLE = 1000
-SAMPLE_IDS = 8192
+SAMPLE_IDS, SAMPLE_CHARS = 8192, 1 << 15
 CACHED_WORDS = 400_000
 
 BLOCK_SCHEMA = ("part int, tokens_before bigint, tokens bigint, first_doc_id bigint, last_doc_id bigint, "
@@ -81,10 +81,14 @@ class WordEncoder:
         if len(self.words) > CACHED_WORDS:
             self.words, self.older = {}, self.words
         words, older = self.words, self.older
-        new = {w for parts in split for w in parts if w not in words}
+        found = [list(map(words.get, parts)) for parts in split]
+        unfinished = [i for i, ids in enumerate(found) if None in ids]
+        new = {w for i in unfinished for w, ids in zip(split[i], found[i], strict=True) if ids is None}
         words.update((w, older[w]) for w in new if w in older)
         self._learn([w for w in new if w not in words])
-        return [b"".join(map(words.__getitem__, parts)) for parts in split]
+        for i in unfinished:
+            found[i] = map(words.__getitem__, split[i])
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=2)
@@ -107,12 +111,12 @@ def write_token_files(df: DataFrame, tokenizer_path: str, folder: str, end_id: i
     Each document ends with ``end_id``, so a NULL or empty text is that id
     alone. Documents are stored in ascending id order; repeated ids are stored
     each time, NULL ids first. The dictionary is trained on about
-    DICTIONARY_SAMPLE documents, at most SAMPLE_IDS bytes of each; it affects
-    size, never content. Other columns are ignored.
+    DICTIONARY_SAMPLE documents, at most SAMPLE_IDS bytes of ids from the start of
+    each; it affects size, never content. Other columns are ignored.
     """
     spark = df.sparkSession
     docs = df.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    sample = [r.text or "" for r in hash_sample(docs, "doc_id", DICTIONARY_SAMPLE).select("text").collect()]
+    sample = [r.text or "" for r in hash_sample(docs, "doc_id", DICTIONARY_SAMPLE).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()]
     dictionary = _train_dictionary([ids[:SAMPLE_IDS] for ids in load_encoder(tokenizer_path).encode(sample)])
     sha = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(sha, bytearray(dictionary))], "sha256 string, dictionary binary") \
@@ -129,7 +133,8 @@ def write_token_files(df: DataFrame, tokenizer_path: str, folder: str, end_id: i
         doc_ids, starts, counts, ends, frames, size = [], [], [], [], [], 0
 
         def block():
-            row = [part, before, total - before, doc_ids[0], doc_ids[-1], sha, doc_ids, starts, counts, ends, b"".join(frames)]
+            known = [i for i in doc_ids if i is not None]
+            row = [part, before, total - before, min(known, default=None), max(known, default=None), sha, doc_ids, starts, counts, ends, b"".join(frames)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, target, strict=True)], schema=target)
 
         for batch in batches:

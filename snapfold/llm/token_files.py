@@ -61,19 +61,19 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many at once where a blank at the start keeps each apart from the one before."""
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Serialized ids of different words, many encoded at once where a blank at the start keeps each apart from the one before."""
         apart = [w for w in words if w[0] in " \n" and not w[-1].isspace()]
         groups = [apart[i:i + 1000] for i in range(0, len(apart), 1000)]
         groups += [[w] for w in words if w[0] not in " \n" or w[-1].isspace()]
+        encoded = {}
         for group, found in zip(groups, self.library.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False), strict=True):
             ids = np.array(found.ids, self.dtype)
             ends = np.cumsum([len(w.encode()) for w in group])
-            cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.dtype.itemsize
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(group, cuts.tolist(), strict=True):
-                self.words[word] = raw[start:end]
-                start = end
+            cuts = ((np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.dtype.itemsize).tolist()
+            raw = ids.tobytes()
+            encoded.update(zip(group, [raw[i:j] for i, j in zip([0, *cuts], cuts)], strict=True))
+        return encoded
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Serialized ids of each text."""
@@ -85,7 +85,7 @@ class WordEncoder:
         unfinished = [i for i, ids in enumerate(found) if None in ids]
         new = {w for i in unfinished for w, ids in zip(split[i], found[i], strict=True) if ids is None}
         words.update((w, older[w]) for w in new if w in older)
-        self._learn([w for w in new if w not in words])
+        words.update(self.encode_words([w for w in new if w not in words]))
         for i in unfinished:
             found[i] = map(words.__getitem__, split[i])
         return [b"".join(ids) for ids in found]

@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators import calendar
 from snapfold.functions import parse_timestamp
-from snapfold.plans import analytics, ingest, market, models, pipeline, quality, reports, staging, stats
+from snapfold.operators.quality import raise_on_failure
+from snapfold.plans import (
+    analytics, housekeeping, ingest, market, models, pipeline, places, quality, reports, retraction, staging, stats,
+)
 from snapfold.session import checkpoint_root, new_workspace, prepare
 from snapfold.streaming import jobs as streaming
 from snapfold.sources.seed import seed_lookup
 from snapfold.sources.sinks import is_folder, materialize, overwrite, read_if_exists
-from snapfold.sources.tables import BRONZE, BRONZE_COLUMNS, LANDING, RULES, read_table, table_path
+from snapfold.sources.tables import (
+    BRONZE, BRONZE_COLUMNS, LANDING, LOAD_DAY, PARTNER, RULES, read_bronze, read_table, table_path, with_load_day,
+)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -158,9 +163,12 @@ def fact_dim_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fact_dim_orphans(models.fact_from_history(h), models.dim_property(h), models.dim_date(h))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The 23 declared data tests over the models built from bronze.
 
+    The report is written first. With ``strict`` a failing test then ends the
+    run with an error; otherwise the report is returned either way.
+
     The staged rows and the history are checkpointed once (reliable
     checkpoint in the session's checkpoint folder) so the tests do not
     each recompute staging.
@@ -171,7 +179,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     f = models.fact_from_history(h)
     report = quality.quality_report(s, h, models.listing_latest(h), models.dim_property(h), models.dim_date(h),
                                     f, models.fact_latest(f))
-    return _published(report.coalesce(1), "quality_report")
+    written = _published(report.coalesce(1), "quality_report")
+    if strict:
+        raise_on_failure(written)
+    return written
 
 
 def bronze_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,6 +566,44 @@ def backfill_days_from_bronze(spark: SparkSession, data_dir: str, days: list | N
     return models.conform_history(pipeline.read_history(spark, out))
 
 
+def retract_source_files(spark: SparkSession, data_dir: str, files: list[str] | None = None) -> DataFrame:
+    """Withdraw source files (default: those loaded on a later day than scraped); returns the history afterwards.
+
+    Bronze is first copied into a table arranged by load day and the models are
+    built from it, so that there is something to put right.
+    """
+    source, rules = _inputs(spark, data_dir)
+    out = new_workspace(spark, "retract")
+    overwrite(with_load_day(source), f"{out}/bronze", [LOAD_DAY])
+    bronze = read_bronze(spark, f"{out}/bronze")
+    run_id, work = pipeline.new_run(out)
+    pipeline.update_history(spark, staging.stage_listings(bronze, rules), out, work)
+    pipeline.update_fact(spark, out, work)
+    wrong = (reports.late_load_report(bronze) if files is None
+             else spark.createDataFrame([(f,) for f in files], "source_file string"))
+    retraction.retract_source_files(spark, f"{out}/bronze", rules, out, wrong)
+    return models.conform_history(pipeline.read_history(spark, out))
+
+
+def purge_run_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily models on the earlier half of bronze and on all of it, then purge what the runs left behind.
+
+    One row per stored table: its rows after the purge and the data files left
+    over for it.
+    """
+    bronze, rules = _inputs(spark, data_dir)
+    out, now = new_workspace(spark, "purge"), _bronze_now(bronze)
+    early = bronze.where(parse_timestamp("ingested_time") <= F.lit(_load_cutoff(bronze)))
+    for rows in (early, bronze):
+        pipeline.daily_model_run(spark, rows, rules, out, now)
+    housekeeping.purge_run_leftovers(spark, out)
+    left = housekeeping.leftover_files(spark, out)
+    tables = {pipeline.HISTORY: pipeline.read_history(spark, out), pipeline.FACT: pipeline.read_fact(spark, out)} | {
+        name: pipeline.read_published(spark, out, name) for name in ("dim_property", "dim_date")}
+    return spark.createDataFrame([(name, df.count(), left.get(name, 0)) for name, df in tables.items()],
+                                 "table_name string, rows bigint, leftover_files bigint")
+
+
 def rebuild_listing_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history table from all of bronze, replacing it, and read it back."""
     out = new_workspace(spark, "rebuild")
@@ -656,5 +705,21 @@ def sale_within_60_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct raw address with its canonical form."""
-    return stats.address_standardization(_inputs(spark, data_dir)[0])
+    """Each distinct raw address and unit with its canonical form."""
+    return places.address_standardization(_inputs(spark, data_dir)[0])
+
+
+def duplicate_clusters_across_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of both sites that denote one place, whatever way their addresses are spelled."""
+    return places.duplicate_clusters_across_sites(_inputs(spark, data_dir)[0], read_table(spark, data_dir, PARTNER))
+
+
+def cross_site_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current for-sale listings beside the price asked for the same place on the partner site."""
+    bronze = _inputs(spark, data_dir)[0]
+    return places.cross_site_price_gaps(listing_latest(spark, data_dir), bronze, read_table(spark, data_dir, PARTNER))
+
+
+def reported_price_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes that the site reports against the prices captured before them."""
+    return analytics.reported_price_change_check(history(spark, data_dir))

@@ -18,6 +18,7 @@ from snapfold.functions import date_key, surrogate_key
 from snapfold.operators.joins import join_on_keys
 from snapfold.operators.latest import latest_per_key
 from snapfold.operators.quantiles import exact_median
+from snapfold.operators.asof import asof_join
 from snapfold.operators.sequence import changed, ordered, with_previous, with_runs
 
 FOR_SALE, PENDING, SOLD, FOR_RENT, OFF_MARKET = "FOR_SALE", "PENDING", "SOLD", "FOR_RENT", "OFF_MARKET"
@@ -501,3 +502,23 @@ def fact_listing_keys(history: DataFrame, country: str = "USA") -> DataFrame:
         date_key("snapshot_date").alias("snapshot_date_id"),
         surrogate_key(F.lit(country), "state", "city", "zip_code").alias("location_id"),
         "price", date_key(F.to_date("date_price_changed_at")).alias("date_price_changed_id"))
+
+
+def reported_price_change_check(history: DataFrame) -> DataFrame:
+    """Each price change that the site reports against the price last captured before the day of the change.
+
+    outcome is 'confirmed' where the captured price equals the price that the
+    report implies, 'differs' where the snapshots missed something in between,
+    and 'not_captured' where no earlier price is known. A change that many
+    snapshots report counts once.
+    """
+    reported = (history.select(ID, F.col("date_price_changed_at").alias("changed_at"), "price_change", F.col("price").alias("new_price"))
+                .dropna().distinct().withColumn("day", F.date_trunc("day", "changed_at")))
+    captured = history.where(F.col("price").isNotNull()).select(
+        ID, "ingested_time", F.col("price").alias("captured_price"), F.col("extracted_at").alias("captured_at"))
+    checked = asof_join(reported, captured, ID, "day", "captured_at", ["captured_price", "captured_at"],
+                        ties=("ingested_time", "captured_price"), inclusive=False)
+    old_price = (F.col("new_price") - F.col("price_change")).cast("decimal(18,2)")
+    return checked.select(ID, "changed_at", "price_change", "new_price", old_price.alias("reported_old_price"), "captured_price", "captured_at",
+                          F.when(F.col("captured_price").isNull(), "not_captured").when(F.col("captured_price") == old_price, "confirmed")
+                          .otherwise("differs").alias("outcome"))

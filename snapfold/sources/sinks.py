@@ -82,7 +82,7 @@ def stage(spark: SparkSession, df: DataFrame, staging_path: str, partition_col:
     copy can safely overwrite a table that ``df`` was computed from.
     """
     overwrite(df, staging_path, [partition_col])
-    return spark.read.option("mergeSchema", "true").parquet(staging_path)
+    return spark.read.schema(df.schema).parquet(staging_path)
 
 
 def clustered(df: DataFrame, partition_col: str) -> DataFrame:

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfold.functions import parse_timestamp
+
 BRONZE = "listing_snapshots"
 LANDING = "landing_files"
 RULES = "district_rules"
+PARTNER = "partner_listings"
 
 # The scraper's columns in the bronze table, in table order.
 SCRAPER_COLUMNS = (
@@ -29,6 +32,9 @@ LINEAGE_COLUMNS = ("ingested_time", "snapshot_date", "source_file")
 # Columns that identify a scraped listing state.
 LOAD_KEY_COLUMNS = ("zpid", "extracted_at", "price")
 
+# The UTC day of a load, by which a stored bronze table is partitioned.
+LOAD_DAY = "load_day"
+
 BRONZE_COLUMNS = SCRAPER_COLUMNS + OPTIONAL_COLUMNS + LINEAGE_COLUMNS
 
 
@@ -68,6 +74,11 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return ensure_columns(df, BRONZE_COLUMNS)
 
 
+def with_load_day(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with the partition column of a table arranged by load day (NULL where the load time is no time)."""
+    return bronze.withColumn(LOAD_DAY, F.to_date(parse_timestamp("ingested_time")))
+
+
 def ensure_columns(df: DataFrame, columns, dtype: str = "string") -> DataFrame:
     """Add each listed column that is absent as a typed NULL."""
     missing = [c for c in columns if c not in df.columns]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapfold.functions import epoch_millis
 from snapfold.operators.classify import keyword_classify
 from snapfold.operators.kernels import markov_steady_state
-from snapfold.plans import models, staging, stats
+from snapfold.plans import models, places, staging, stats
 from snapfold.sources.seed import seed_lookup
 from snapfold.sources.sinks import empty_partitions, overwrite, overwrite_partitions
 from snapfold.sources.tables import BRONZE_COLUMNS
@@ -74,7 +74,7 @@ def test_keyword_paths_agree_on_odd_rules(spark):
 
 def test_oversized_numbers_and_short_addresses(spark):
     assert spark.range(1).select(epoch_millis(F.lit("9" * 32))).first()[0] is None
-    rows = stats.address_standardization(spark.createDataFrame([("1 Oak St, Henderson, NV", "1"), ("x", "2")], "address string, zpid string")).collect()
+    rows = places.address_standardization(spark.createDataFrame([("1 Oak St, Henderson, NV", "1"), ("x", "2")], "address string, zpid string")).collect()
     assert len(rows) == 2
 
 

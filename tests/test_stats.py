@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapfold import jobs
-from snapfold.plans import stats
+from snapfold.plans import places, stats
 from support import HISTORY_SQL, LATEST_LISTING_SQL, data_dir, duck_query
 
 STATES = ["FOR_SALE", "PENDING", "SOLD", "FOR_RENT", "OFF_MARKET"]
@@ -132,7 +132,7 @@ def test_address_standardization_examples(spark):
     rows = [("12  oak street, unit 4, las vegas, nv 89101-1234",), ("12 Oak St, Unit 4, Las Vegas, NV 89101",),
             ("Parcel 01234",), (None,), ("7 PINE AVENUE, HENDERSON, NV 89002",)]
     df = spark.createDataFrame([(r[0], "1") for r in rows], "address string, zpid string")
-    got = {r["address"]: r["canonical_address"] for r in stats.address_standardization(df).collect()}
+    got = {r["address"]: r["canonical_address"] for r in places.address_standardization(df).collect()}
     assert got[rows[0][0]] == got[rows[1][0]] == "12 Oak St Unit 4, Las Vegas, NV 89101"
     assert got["Parcel 01234"] == "Parcel 01234"
     assert got[None] is None

@@ -19,7 +19,8 @@ from snapfold.operators import calendar
 from snapfold.functions import parse_timestamp
 from snapfold.operators.quality import raise_on_failure
 from snapfold.plans import (
-    analytics, housekeeping, ingest, market, models, pipeline, places, quality, reports, retraction, staging, stats,
+    analytics, corrections, housekeeping, ingest, location_versions, market, models, pipeline, places, quality, reports, retraction,
+    staging, stats,
 )
 from snapfold.session import checkpoint_root, new_workspace, prepare
 from snapfold.streaming import jobs as streaming
@@ -119,6 +120,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Query parameters used when a job is run with only a data folder.
 AS_OF_DATE = dt.date(2025, 10, 15)
+CATCH_UP_FROM = "2025-12-01T00:00:00Z"
 REPORT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 FISCAL_START_MONTH = 7
 COUNTRY = "USA"
@@ -254,6 +256,16 @@ def scd2_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(analytics.scd2_location_history(history(spark, data_dir)), "dim_property_versions")
 
 
+def update_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the loads since CATCH_UP_FROM into the stored Type 2 location history and list the versions that changed."""
+    rows = staged(spark, data_dir)
+    earlier = F.coalesce(F.col("ingested_time") < F.lit(CATCH_UP_FROM).cast("timestamp"), F.lit(False))
+    folder = new_workspace(spark, "location-history")
+    location_versions.add_load(spark, folder, rows.where(earlier), 1)
+    location_versions.add_load(spark, folder, rows.where(~earlier), 2)
+    return location_versions.version_changes(spark, folder, 2)
+
+
 def calendar_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar with date key, weekday, names, quarter, weekend flag and fiscal year and quarter."""
     return calendar.calendar_extended(models.dim_date(history(spark, data_dir)), FISCAL_START_MONTH)
@@ -723,3 +735,9 @@ def cross_site_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reported_price_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes that the site reports against the prices captured before them."""
     return analytics.reported_price_change_check(history(spark, data_dir))
+
+
+def landing_corrections_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that deliveries bring for scrapes already in bronze, and that loading therefore skips."""
+    bronze = _inputs(spark, data_dir)[0]
+    return corrections.landing_corrections_lost(read_table(spark, data_dir, LANDING), bronze)

@@ -1,9 +1,9 @@
 """Parsing landing CSV deliveries held as text in a table.
 
 A delivery row carries a whole CSV file (header plus data lines) in its
-``body``. Bodies are split into lines with ``posexplode`` and each line is
-parsed by Spark's own CSV parser (``from_csv``), so quoting, embedded commas
-and doubled quotes are handled on the executors. Columns are matched to the
+``body``. Bodies are split into records, which may run over several lines
+where a quoted field holds line breaks, and each record is parsed by Spark's
+own CSV parser (``from_csv``) on the executors. Columns are matched to the
 header by name per delivery (header order varies between feeds).
 """
 
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from snapfold.functions import na_to_null
 
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+#: multiLine and lineSep keep line breaks inside quoted fields as they are.
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "multiLine": "true", "lineSep": "\n"}
+
+#: One CSV record with its line end. A quote opens a quoted field only at the field's start; one that
+#: never closes is ordinary text.
+_FIELD = r'(?:"(?:[^"]|"")*+"[^,\n]*+|[^,\n]*+)'
+RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
 
 def _field_schema(width: int) -> str:
@@ -22,12 +28,12 @@ def _field_schema(width: int) -> str:
 
 
 def header_width(landing: DataFrame) -> int:
-    """Greatest number of comma-separated fields in any delivery's first line.
+    """Greatest number of comma-separated fields in any delivery's first record.
 
     An upper bound on the column count (quoted commas only add), read as a
     single aggregate.
     """
-    first = F.substring_index(F.col("body"), "\n", 1)
+    first = F.regexp_extract("body", RECORD, 0)
     w = landing.agg(F.max(F.size(F.split(first, ","))).alias("w")).collect()[0]["w"]
     return max(int(w or 1), 1)
 
@@ -37,13 +43,15 @@ def _as_array(parsed: Column, width: int) -> Column:
 
 
 def delivery_lines(landing: DataFrame, width: int) -> DataFrame:
-    """One row per non-empty line: delivery columns, ``line_no`` (0 = header) and ``fields``.
+    """One row per non-empty record: delivery columns, ``line_no`` (0 = header) and ``fields``.
 
-    ``fields`` is the line parsed as CSV into an array of ``width`` strings
-    (absent trailing fields are NULL). Line ends may be ``\\n`` or ``\\r\\n``.
+    ``fields`` is the record parsed as CSV into an array of ``width`` strings
+    (absent trailing fields are NULL). Records may end in ``\\n`` or ``\\r\\n``;
+    line breaks inside a quoted field belong to the field.
     """
-    lines = (landing.select("delivery_id", "file_key", "arrived_at",
-                            F.posexplode(F.split(F.col("body"), "\r?\n")).alias("line_no", "line"))
+    records = F.regexp_extract_all("body", F.lit(RECORD), F.lit(0))
+    lines = (landing.select("delivery_id", "file_key", "arrived_at", F.posexplode(records).alias("line_no", "line"))
+             .withColumn("line", F.regexp_replace("line", r"\r?\n\z", ""))
              .where(F.col("line") != ""))
     parsed = F.from_csv(F.col("line"), _field_schema(width), CSV_OPTIONS)
     return lines.select("delivery_id", "file_key", "arrived_at", "line_no",

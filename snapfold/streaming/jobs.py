@@ -28,9 +28,9 @@ from snapfold.operators.joins import join_on_keys
 from snapfold.operators.latest import latest_per_key
 from snapfold.plans import models
 from snapfold.plans.ingest import new_rows, parse_deliveries
-from snapfold.plans.pipeline import HISTORY, _write_days, read_history
+from snapfold.plans.pipeline import HISTORY, read_history
 from snapfold.plans.staging import STAGED_COLUMNS, stage_listings
-from snapfold.sources.sinks import day_filter, overwrite, read_if_exists, replace_partitions
+from snapfold.sources.sinks import day_filter, overwrite, path_exists, read_if_exists, replace_partitions
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
@@ -86,18 +86,22 @@ def maintain_history(spark: SparkSession, bronze_stream: DataFrame, rules: DataF
     Each micro-batch is staged, reduced to the newest row per property_sk,
     merged with the stored rows of the days it touches (newest wins, so the
     result does not depend on batch boundaries and replays change nothing)
-    and only those day partitions are rewritten.
+    and only those day partitions are rewritten. The new days are first written
+    whole beside the checkpoint. A batch that stopped while it replaced days is
+    finished from that copy, since the stored days may then lack rows.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_listings(batch, rules)
-        newest = models.history_from_staged(staged).persist()
-        days = [r["snapshot_date"] for r in newest.select("snapshot_date").distinct().collect()]
-        if days:
+        copy = f"{checkpoint}/days/{batch_id}"
+        newest = models.history_from_staged(stage_listings(batch, rules)).persist()
+        if not path_exists(spark, f"{copy}/_SUCCESS"):
+            days = [r["snapshot_date"] for r in newest.select("snapshot_date").distinct().collect()]
             target = read_history(spark, out_dir)
             existing = None if target is None else target.where(day_filter("snapshot_date", days))
             merged = merge_newest(existing, newest, "property_sk", models.HISTORY_ORDER)
-            _write_days(spark, models.conform_history(merged), f"{out_dir}/{HISTORY}", days,
-                        f"{out_dir}/_work/stream-{batch_id}", "history", None, None)
+            overwrite(models.conform_history(merged), copy, ["snapshot_date"])
+        days_table = read_if_exists(spark, copy)
+        if days_table is not None:
+            replace_partitions(spark, days_table, f"{out_dir}/{HISTORY}", "snapshot_date")
         newest.unpersist()
 
     _run(bronze_stream.writeStream.foreachBatch(write_batch), checkpoint)

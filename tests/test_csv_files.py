@@ -22,6 +22,29 @@ def test_files_with_different_layouts_map_by_name(spark, scratch):
     assert rows["3"]["source_file"].endswith("b.csv")
 
 
+def test_quoted_fields_may_hold_line_breaks(spark, scratch):
+    # Made-up listing rows for the test.
+    body = ('zpid,"address","a ""note""\nof two lines",price\r\n1,"1 Oak St\nUnit 4, Henderson","said ""hi"",\r\n\r\nleft",5\r\n\r\n'
+            '2,5" pipe,"",6\n3,"","x",7\n4,y,z,8\n5,"never closed,w,9')
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "w", newline="") as f:
+        f.write(body)
+    rows = {r["zpid"]: (r["address"], r['a "note"\nof two lines'], r["price"]) for r in read_csv_files(spark, [path]).collect()}
+    assert "never closed" in rows.pop("5")[0]
+    assert rows == {"1": ("1 Oak St\nUnit 4, Henderson", 'said "hi",\r\n\r\nleft', "5"), "2": ('5" pipe', None, "6"), "3": (None, "x", "7"),
+                    "4": ("y", "z", "8")}
+
+
+def test_long_quoted_fields_and_many_records(spark, scratch):
+    # Made-up rows: a field of a million characters over many lines, and a delivery of many records.
+    long = 'line ""x""\n' * 100_000
+    path = os.path.join(scratch, "b.csv")
+    with open(path, "w", newline="") as f:
+        f.write("zpid,address\n" + f'0,"{long}"\n' + "".join(f'{i},"a\n{i}"\n' for i in range(1, 5000)))
+    rows = {r["zpid"]: r["address"] for r in read_csv_files(spark, [path]).collect()}
+    assert len(rows) == 5000 and rows["0"] == long.replace('""', '"') and rows["4999"] == "a\n4999"
+
+
 def test_materialize_view_and_table(spark, scratch):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     assert materialize(df, "snapfold_test_view", "view").count() == 2

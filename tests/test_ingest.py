@@ -52,8 +52,7 @@ def brute_force(folder):
     held = {_key(dict(zip(KEYS, r))) for r in bronze}
     audit, appended = {}, []
     for delivery_id, file_key, _, body in landing:
-        lines = [ln for ln in body.replace("\r\n", "\n").split("\n") if ln != ""]
-        parsed = list(csv.reader(lines))
+        parsed = [record for record in csv.reader(io.StringIO(body, newline="")) if record]
         header, rows = parsed[0], parsed[1:]
         missing = [k for k in KEYS if k not in header]
         inserted = 0

@@ -18,6 +18,7 @@ from snapfold.functions import parse_timestamp
 from snapfold.plans import models, pipeline
 from snapfold.plans import report_sql as q
 from snapfold.sources.seed import seed_lookup
+from snapfold.sources.sinks import empty_partitions
 from snapfold.sources.tables import BRONZE_COLUMNS, read_table
 from snapfold.streaming import jobs as streaming
 from support import HISTORY_SQL, LATEST_LISTING_SQL, assert_same_rows, data_dir, duck_query
@@ -80,6 +81,38 @@ def test_stream_history_survives_restart(spark, prepared, scratch):
     assert_same_rows(got, duck_query(HISTORY_SQL, data_dir(FOLDER)))
 
 
+def test_stream_history_survives_a_stop_while_days_are_replaced(spark, scratch, monkeypatch):
+    # Made-up listings, one load a file; the second load stops after it has emptied the days it replaces.
+    rules = seed_lookup(spark.createDataFrame([("oak", "Henderson", 1)], "keyword string, district string, priority int"))
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+
+    def deliver(name, ids, hour):
+        rows = [(str(i), f"2025-07-0{i % 2 + 1} 0{hour}:00:00", "5", f"2025-07-03 0{hour}:00:00", f"2025-07-0{i % 2 + 1}") for i in ids]
+        df = spark.createDataFrame(rows, "zpid string, extracted_at string, price string, ingested_time string, snapshot_date string")
+        df.coalesce(1).write.mode("append").parquet(landing)
+        return df.schema
+
+    def run(schema):
+        streaming.maintain_history(spark, streaming.file_stream(spark, landing, schema), rules, out, os.path.join(scratch, "ck"))
+
+    schema = deliver("a", range(0, 10), 1)
+    run(schema)
+    deliver("b", range(5, 15), 2)
+
+    def stop(spark, df, path, partition_col):
+        empty_partitions(spark, path, partition_col, ["2025-07-01", "2025-07-02"])
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(streaming, "replace_partitions", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run(schema)
+    assert pipeline.read_history(spark, out).count() == 0
+    run(schema)
+    got = pipeline.read_history(spark, out).select("source_property_id", F.hour("ingested_time").alias("h")).collect()
+    assert sorted((int(r.source_property_id), r.h) for r in got) == [(i, 1 if i < 5 else 2) for i in range(15)]
+
+
 def test_stream_latest_state_survives_restart(spark, prepared, scratch):
     schema, paths, rules = prepared
     sink = os.path.join(scratch, "updates")

@@ -19,7 +19,7 @@ from snapfold.operators import calendar
 from snapfold.functions import parse_timestamp
 from snapfold.operators.quality import raise_on_failure
 from snapfold.plans import (
-    analytics, corrections, housekeeping, ingest, location_versions, market, models, pipeline, places, quality, reports, retraction,
+    analytics, change_feed, corrections, housekeeping, ingest, location_versions, market, models, pipeline, places, quality, reports, retraction,
     staging, stats,
 )
 from snapfold.session import checkpoint_root, new_workspace, prepare
@@ -256,10 +256,33 @@ def scd2_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(analytics.scd2_location_history(history(spark, data_dir)), "dim_property_versions")
 
 
+def _loaded_before_catch_up():
+    return F.coalesce(F.col("ingested_time") < F.lit(CATCH_UP_FROM).cast("timestamp"), F.lit(False))
+
+
+def warehouse_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what a warehouse filled before CATCH_UP_FROM must change in each table of the star schema, and list the changes."""
+    folder = new_workspace(spark, "change-feed")
+    rows = staged(spark, data_dir)
+    overwrite(models.history_from_staged(rows), f"{folder}/now")
+    overwrite(models.history_from_staged(rows.where(_loaded_before_catch_up())), f"{folder}/then")
+    now, then = (spark.read.parquet(f"{folder}/{state}") for state in ("now", "then"))
+    no_id, no_day = F.lit(None).cast("string").alias("property_id"), F.lit(None).cast("date").alias("snapshot_date")
+    tables = [("dim_property", models.dim_property, ["property_id"], ["property_id", no_day]),
+              ("dim_date", models.dim_date, ["date_day"], [no_id, F.col("date_day").alias("snapshot_date")]),
+              ("fact_listing_snapshot", models.fact_from_history, models.FACT_KEYS, models.FACT_KEYS)]
+    listed = None
+    for table, build, keys, shown in tables:
+        feed = materialize(change_feed.change_feed(build(then), build(now), keys), f"{folder}/feed/{table}")
+        rows = feed.select(F.lit(table).alias("table_name"), *shown, "change")
+        listed = rows if listed is None else listed.unionByName(rows)
+    return listed
+
+
 def update_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the loads since CATCH_UP_FROM into the stored Type 2 location history and list the versions that changed."""
     rows = staged(spark, data_dir)
-    earlier = F.coalesce(F.col("ingested_time") < F.lit(CATCH_UP_FROM).cast("timestamp"), F.lit(False))
+    earlier = _loaded_before_catch_up()
     folder = new_workspace(spark, "location-history")
     location_versions.add_load(spark, folder, rows.where(earlier), 1)
     location_versions.add_load(spark, folder, rows.where(~earlier), 2)

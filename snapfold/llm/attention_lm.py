@@ -306,7 +306,8 @@ def score_texts(df: DataFrame, training: DataFrame, ranks_path: str, id_col: str
     in the training texts), train_tokens, base_score (log10 probability by
     smoothed word counts) and score (log10 probability by the model). Words are
     split at white space, upper-case ASCII read as lower case. NULL and empty
-    texts consist of the end alone. Ids must be unique; without training texts
+    texts consist of the end alone. Rows stay rows, also those with repeated or
+    NULL ids. An empty table gives no rows; without training texts
     every base_score is 0 and the model is untrained. Model and counts learn from
     all training texts.
     """
@@ -340,16 +341,16 @@ def score_texts(df: DataFrame, training: DataFrame, ranks_path: str, id_col: str
         return [ids, *zip(*rows)]
 
     scored = stored(map_columns(df, [id_col, text_col], f"`{id_col}` {kind}, n_tokens bigint, hits bigint, part double, rare array<bigint>, "
-                                "spelling array<double>, mixed double", run), "scored")
+                                "spelling array<double>, mixed double", run).withColumn("_row", F.monotonically_increasing_id()), "scored")
     # log(share + exp(spelling)), written so that neither very small number is lost.
     share = F.log(F.col("uses") / max(1, total))
     mixed = F.when(F.col("uses").isNull(), F.col("spelling")).otherwise(
         F.greatest(share, "spelling") + F.log1p(F.exp(-F.abs(share - F.col("spelling")))))
-    rare = scored.select(id_col, F.explode(F.arrays_zip("rare", "spelling")).alias("_")).select(id_col, F.col("_.rare").alias("word"), "_.spelling") \
-        .join(counts, "word", "left").groupBy(id_col).agg(
+    rare = scored.select("_row", F.explode(F.arrays_zip("rare", "spelling")).alias("_")).select("_row", F.col("_.rare").alias("word"), "_.spelling") \
+        .join(counts, "word", "left").groupBy("_row").agg(
             F.count("uses").alias("_hits"), F.sum(F.log10(F.coalesce("uses", F.lit(0)) + SMOOTHING)).alias("_part"), F.sum(mixed).alias("_mixed"))
     scale = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return scored.join(rare, id_col, "left").select(
+    return scored.join(rare, "_row", "left").select(
         id_col, "n_tokens", (F.col("hits") + F.coalesce("_hits", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("bigint").alias("train_tokens"),
         (F.col("part") + F.coalesce("_part", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
         ((F.col("mixed") + F.coalesce("_mixed", F.lit(0.0)) - F.col("n_tokens") * float(np.log(2))) / float(np.log(10))).alias("score"))

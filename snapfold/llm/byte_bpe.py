@@ -2,7 +2,9 @@
 
 Encoding is a monoid: encode both halves of a text, then join them. A join
 re-encodes a window around the seam and widens it until the tokens outside
-provably equal those of the whole text. That holds once both window edges lie
+provably equal those of the whole text. A long run of white space is encoded as
+the single match that it is, past the split expression, whose memory it would
+exhaust. The windows are right once both edges lie
 where white space follows another character: no match of the split pattern
 crosses such a place and none depends on what stands before it, so matching
 restarts there whatever the context. Decoding concatenates up the same tree.
@@ -28,6 +30,12 @@ FIRST_REACH = 32
 #: A place where matching restarts: after this character, before a blank or line end.
 _RESTART = re.compile(r"\S(?=[ \n])")
 
+#: A long run of white space up to its last character: one match of the split pattern.
+#: The last character goes with what follows, if anything does.
+LONG_BLANK = 1 << 14
+_WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_RUN = re.compile(rf"(?<!{_WHITE}){_WHITE}{{{LONG_BLANK},}}(?:\Z|(?={_WHITE}))")
+
 
 class ByteBpe:
     """Encoder and decoder for one rank table (token bytes to rank)."""
@@ -41,10 +49,23 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` (unsigned 32-bit)."""
+        runs = list(_LONG_RUN.finditer(text)) if len(text) > LONG_BLANK else []
+        if not runs:
+            return self._encode_tree(text)
+        parts, at = [], 0
+        for run in runs:
+            parts += [self._encode_tree(text[at:run.start()]), self._encode_piece(run[0])]
+            at = run.end()
+        return np.concatenate([*parts, self._encode_tree(text[at:])])
+
+    def _encode_tree(self, text: str) -> np.ndarray:
         if len(text) <= self.leaf:
             return self._encode_window(text)
         half = len(text) // 2
-        return self._join(text[:half], self.encode(text[:half]), text[half:], self.encode(text[half:]))
+        return self._join(text[:half], self._encode_tree(text[:half]), text[half:], self._encode_tree(text[half:]))
+
+    def _encode_piece(self, piece: str) -> np.ndarray:
+        return np.array(self.library._encode_single_piece(piece), np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         if len(ids) <= self.leaf:

@@ -1,17 +1,21 @@
-"""Main text of web pages by differencing with the nearest page of the same site.
+"""Main text of web pages by differencing with the nearest pages of the same site.
 
-Pages are sorted by host and URL path, so a page's neighbour is the page whose
-address is most like its own. The text lines of both are aligned by longest
-common subsequence and shared lines are deleted: a site repeats its furniture,
-not its articles.
+Pages are sorted by host and URL path, so a page's neighbours are the pages whose
+addresses are most like its own; pages with the same lines count as one. The text
+lines are aligned by longest common subsequence, and lines shared with every
+nearest neighbour are deleted: a site repeats its furniture, not its articles.
 
 Two facts of the markup sharpen this. Lines of a menu, footer, advert or the
 like are compared by their place in the page, so a menu counts as shared even
 if its links differ. What markup declares to be furniture is dropped even where
-no neighbour shares it. Lines of an article that makes up most of the page's own
-text are not compared, so syndicated or repeated paragraphs stay. Where most of
-that text stands outside, as beside teasers marked up as articles, all lines are
-compared alike.
+no neighbour shares it. An article is compared as a whole: its paragraphs stay
+even if a neighbour repeats some of them, and only an article that the neighbours
+share entirely, such as a teaser, goes where longer text of the page's own stands
+outside.
+
+A form, or a box whose name only sounds like furniture, often wraps a whole page.
+Such a wrapper is told by what it holds: the page's articles or, on a page
+without any, all of its text.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ from pyspark.sql.types import StructType
 
 from snapfold.llm.common import map_arrow
 
-ARTICLE, FREE, FURNITURE = "article", "free", "furniture"
+ARTICLE, FREE, FURNITURE, HIDING = "article", "free", "furniture", "hidden"
 
 #: Elements whose text is never shown as text.
 HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "button"}
@@ -45,59 +49,70 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Words in a class, id or role that mark furniture.
 _FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|nav|navbar|navigation|menu|breadcrumbs?|footer|"
+    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|nav|navbar|navigation|menu|breadcrumbs?|footer|"
     r"masthead|sidebar|complementary|contentinfo|comments?|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal|toolbar|"
     r"pagination|pager)(?:$|[\s_-])", re.I)
 
+#: Those of them that hold other people's text, and so never the page itself.
+_NEVER_WRAPS = re.compile(r"\b(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|comments?|disqus|related)\b", re.I)
+
+
+class Mark:
+    """An open element that sets the place of its text."""
+
+    __slots__ = ("tag", "place", "open_inside", "may_wrap", "wraps")
+
+    def __init__(self, tag: str, place: str, may_wrap: bool = False):
+        self.tag, self.place, self.may_wrap = tag, place, may_wrap
+        self.open_inside = 0  # elements of the same tag that are open inside
+        self.wraps = False
+
 
 class Line(NamedTuple):
     text: str
     place: str
     key: str
+    article: int = 0  # tells the articles of a page apart
 
 
 class _Reader(HTMLParser):
-    """Turns a page into lines: one for each block of text, with the place it stands in."""
+    """Turns a page into blocks of text, each with the marks around it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
+        self.blocks: list[tuple[str, tuple[Mark, ...]]] = []
         self.words: list[str] = []
-        self.marks: list[list] = []  # open elements that set the place: [tag, place, elements of that tag open inside]
+        self.marks: list[Mark] = []
 
-    def _place(self) -> str:
-        return self.marks[-1][1] if self.marks else FREE
-
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words = []
-        place = self._place()
-        if text and place != "hidden":
-            self.lines.append(Line(text, place, "/".join(m[0] for m in self.marks) if place == FURNITURE else text))
+        if text and not any(m.place == HIDING for m in self.marks):
+            self.blocks.append((text, tuple(self.marks)))
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
-            self._end_block()
+            self.end_block()
         elif tag == "br":
             self.words.append(" ")
         for mark in self.marks:
-            mark[2] += mark[0] == tag
+            mark.open_inside += mark.tag == tag
         if tag in VOID:
             return
-        place = self._place()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in HIDDEN:
-            now = "hidden"
-        elif tag in ("article", "main") or "role" in dict(attrs) and dict(attrs)["role"] in ("main", "article"):
-            # An article inside a comment list or a sidebar is furniture like its surroundings.
-            now = FURNITURE if any(m[0] != "nav" and m[1] == FURNITURE for m in self.marks) else ARTICLE
-        elif tag in FURNISHING or tag == "header" and place != ARTICLE or tag not in ("html", "body") and _FURNITURE_NAME.search(names):
-            now = FURNITURE
+            mark = Mark(tag, HIDING)
+        elif tag in ("article", "main") or dict(attrs).get("role") in ("main", "article"):
+            mark = Mark(tag, ARTICLE)
+        elif tag in FURNISHING or tag == "header" and not any(m.place == ARTICLE for m in self.marks):
+            mark = Mark(tag, FURNITURE, may_wrap=tag == "form")
+        elif tag not in ("html", "body") and _FURNITURE_NAME.search(names):
+            mark = Mark(tag, FURNITURE, may_wrap=not _NEVER_WRAPS.search(names.replace("_", "-")))
         else:
             return
         if tag in INLINE:
-            self._end_block()
-        self.marks.append([tag, now, 0])
+            self.end_block()
+        self.marks.append(mark)
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
@@ -105,34 +120,68 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag == "body" or tag == "html":
-            self._end_block()
+            self.end_block()
             return
         if tag not in INLINE:
-            self._end_block()
+            self.end_block()
         for i in range(len(self.marks) - 1, -1, -1):
-            mark = self.marks[i]
-            if mark[0] == tag:
-                if mark[2]:
-                    for outer in self.marks[:i + 1]:
-                        outer[2] -= outer[0] == tag and outer[2] > 0
-                else:
-                    self._end_block()
+            if self.marks[i].tag == tag:
+                if not self.marks[i].open_inside:
+                    self.end_block()
                     del self.marks[i:]
-                    for outer in self.marks:
-                        outer[2] -= outer[0] == tag and outer[2] > 0
+                for outer in self.marks[:i + 1]:
+                    outer.open_inside -= outer.tag == tag and outer.open_inside > 0
                 return
 
     def handle_data(self, data):
         self.words.append(data)
 
 
+def _boxes(marks: tuple[Mark, ...]) -> list[Mark]:
+    """The furniture around a block; a menu around an article doesn't count."""
+    return [m for i, m in enumerate(marks) if m.place == FURNITURE and not m.wraps
+            and not (m.tag == "nav" and any(n.place == ARTICLE for n in marks[i:]))]
+
+
+def _find_wrappers(blocks: list[tuple[str, tuple[Mark, ...]]]) -> None:
+    """Find the boxes that hold the page itself.
+
+    Where every article stands in boxes, those around the least enclosed one are
+    wrappers. Where a page has no article and all its text stands in boxes, the
+    outermost box around most of the text is one.
+    """
+    articles = [marks[:max(i for i, m in enumerate(marks) if m.place == ARTICLE) + 1] for _, marks in blocks if any(m.place == ARTICLE for m in marks)]
+    if articles:
+        around = min((_boxes(marks) for marks in articles), key=len)
+        if all(m.may_wrap for m in around):
+            for mark in around:
+                mark.wraps = True
+        return
+    while blocks and all(_boxes(marks) for _, marks in blocks):
+        sizes: dict[Mark, int] = defaultdict(int)
+        for text, marks in blocks:
+            if _boxes(marks)[0].may_wrap:
+                sizes[_boxes(marks)[0]] += len(text)
+        if not sizes:
+            return
+        max(sizes, key=sizes.get).wraps = True
+
+
 def page_lines(html: str | None) -> list[Line]:
     """The lines of text of a page, without what is never shown."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    reader._end_block()
-    return reader.lines
+    reader.end_block()
+    _find_wrappers(reader.blocks)
+    lines, numbers = [], {}
+    for text, marks in reader.blocks:
+        if _boxes(marks):
+            lines.append(Line(text, FURNITURE, "/".join(m.tag for m in marks)))
+            continue
+        article = next((m for m in marks if m.place == ARTICLE), None)
+        lines.append(Line(text, ARTICLE if article else FREE, text, numbers.setdefault(article, len(numbers) + 1) if article else 0))
+    return lines
 
 
 def shared_lines(mine: list[str], theirs: list[str]) -> set[int]:
@@ -162,36 +211,50 @@ def shared_lines(mine: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
-def _own_lines(lines: list[Line], neighbour: list[Line], spared: str | None) -> list[Line]:
-    """Lines outside furniture that the neighbour lacks; those in the place ``spared`` are kept without comparison."""
-    compared = [i for i, line in enumerate(lines) if line.place != spared]
-    shared = shared_lines([lines[i].key for i in compared], [n.key for n in neighbour if n.place != spared])
-    gone = {compared[i] for i in shared}
-    return [line for i, line in enumerate(lines) if i not in gone and line.place != FURNITURE]
-
-
-def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The page's own text: lines that the neighbour lacks, blocks joined by an empty line."""
-    own = _own_lines(lines, neighbour, ARTICLE)
-    size = {place: sum(len(line.text) for line in own if line.place == place) for place in (ARTICLE, FREE)}
-    if size[FREE] > size[ARTICLE] > 0:
-        own = _own_lines(lines, neighbour, None)
-    return "\n\n".join(line.text for line in own)
+def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
+    """The page's own text: lines that not every neighbour has, blocks joined by an empty line."""
+    shared = set(range(len(lines))) if neighbours else set()
+    for neighbour in neighbours:
+        shared &= shared_lines([line.key for line in lines], [n.key for n in neighbour])
+    own_articles = {line.article for i, line in enumerate(lines) if i not in shared}
+    free = [line for i, line in enumerate(lines) if line.place == FREE and i not in shared]
+    repeated = [line for line in lines if line.place == ARTICLE and line.article not in own_articles]
+    drop = sum(len(line.text) for line in free) > sum(len(line.text) for line in repeated)
+    return "\n\n".join(line.text for i, line in enumerate(lines) if line.place == FREE and i not in shared
+                       or line.place == ARTICLE and not (drop and line.article not in own_articles))
 
 
 def _neighbours(pages: Iterator[tuple]) -> Iterator[tuple]:
-    """Each page with the lines of its nearer neighbour in sort order, if that is of the same host."""
+    """Each page with the lines of its nearest neighbours in sort order: one, or two that are equally near, of the same host.
+
+    A run of pages with the same lines is held as one page and its ids.
+    """
 
     def likeness(a: tuple, b: tuple | None) -> int:
         if b is None or a[0] != b[0]:
             return -1
         return next((i for i, (x, y) in enumerate(zip(a[1], b[1])) if x != y), min(len(a[1]), len(b[1])))
 
-    before, page = None, next(pages, None)
+    def runs() -> Iterator[tuple]:
+        run = None
+        for host, path, ids, lines in pages:
+            if run and run[0] == host and run[3] == lines:
+                run[2].append(ids)
+                continue
+            if run:
+                yield run
+            run = (host, path, [ids], lines)
+        if run:
+            yield run
+
+    grouped = runs()
+    before, page = None, next(grouped, None)
     while page is not None:
-        after = next(pages, None)
-        nearest = max((before, after), key=lambda other: likeness(page, other))
-        yield page, nearest[3] if likeness(page, nearest) >= 0 else []
+        after = next(grouped, None)
+        near = {id(other): likeness(page, other) for other in (before, after)}
+        nearest = [other[3] for other in (before, after) if other and near[id(other)] == max(near.values()) >= 0]
+        for ids in page[2]:
+            yield ids, page[3], nearest
         before, page = page, after
 
 
@@ -200,7 +263,8 @@ def extract_main_text(df: DataFrame, id_col: str = "page_id", url_col: str = "ur
 
     Range partitioning by host and path keeps neighbours together and splits a
     site of any size; only the pages at a partition's edge see one neighbour
-    instead of two. Pages without text, and NULL pages, give the empty text. A
+    instead of two, so a line outside articles that just one of the two repeats
+    can depend on the partitioning. Pages without text, and NULL pages, give the empty text. A
     NULL or odd URL counts as a host of its own. Of a repeated page all copies
     are returned. Other columns are ignored.
     """
@@ -213,8 +277,8 @@ def extract_main_text(df: DataFrame, id_col: str = "page_id", url_col: str = "ur
     def run(batches):
         rows = ((r["_host"], r["_path"], (r["_id"], r["_url"]), page_lines(r["_html"])) for b in batches for r in b.to_pylist())
         out = []
-        for page, neighbour in _neighbours(rows):
-            out.append((*page[2], main_text(page[3], neighbour)))
+        for ids, lines, neighbours in _neighbours(rows):
+            out.append((*ids, main_text(lines, neighbours)))
             if len(out) == 500:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), target)], schema=target)
                 out = []

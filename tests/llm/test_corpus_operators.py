@@ -207,10 +207,52 @@ def test_main_text_beside_an_article_teaser_stays():
     page = ("<body><div>Site name</div><article><h2>Read this too</h2></article><div><p>First paragraph of page {0}.</p><p>Second paragraph of page {0}.</p></div>"
             "<div>All rights reserved</div>")
     one, two = (page_diff.page_lines(page.format(i)) for i in range(2))
-    assert page_diff.main_text(one, two) == "First paragraph of page 0.\n\nSecond paragraph of page 0."
+    assert page_diff.main_text(one, [two]) == "First paragraph of page 0.\n\nSecond paragraph of page 0."
     headed = "<body><div>Site name</div><div>By author {0}</div><article><p>The long text of article {0}.</p><p>Said twice.</p></article>"
     one, two = (page_diff.page_lines(headed.format(i)) for i in range(2))
-    assert page_diff.main_text(one, two) == "By author 0\n\nThe long text of article 0.\n\nSaid twice."
+    assert page_diff.main_text(one, [two]) == "By author 0\n\nThe long text of article 0.\n\nSaid twice."
+
+
+@pytest.mark.parametrize("layout", [
+    "<form id=aspnetForm><nav>Menu</nav>{}</form><footer>Imprint</footer>", "<div class='layout has-sidebar'>{}<div class=sidebar>Side</div></div>",
+    "<div id=page-social>{}<div class=social>Follow us</div></div><div class=cookie-notice>Accept</div>", "<main>{}</main><aside>Side</aside>"])
+@pytest.mark.parametrize("article", ["<article><h1>Title {0}</h1><p>Text {0}</p></article><div class=comments><article>Nice!</article></div>",
+                                     "<h1>Title {0}</h1><p>Text {0}</p>"])
+def test_main_text_inside_a_wrapper_stays(layout, article):
+    one, two = (page_diff.page_lines("<body>" + layout.format(article.format(i))) for i in range(2))
+    assert page_diff.main_text(one, [two]) == page_diff.main_text(one, []) == "Title 0\n\nText 0"
+
+
+def test_comments_marked_up_as_articles_are_not_the_main_text():
+    lines = page_diff.page_lines("<div>The text.</div><div class=comment-list><article>Nice! So much to say about it.</article></div>")
+    assert page_diff.main_text(lines, []) == "The text."
+
+
+def test_main_text_that_some_neighbours_repeat_stays(spark):
+    page = "<div>Site</div><div>{}</div><div>{}</div>"
+    rows = [(0, "a", "x"), (1, "a", "x"), (2, "a", "y"), (3, "b", "y"), (4, "c", "z")]
+    df = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(one, two)) for i, one, two in rows] + [(5, "http://b.example/", page.format("a", "b"))] +
+                               [(i, "http://c.example/", page.format("a", "b")) for i in (6, 7)], "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text.split("\n\n") for r in page_diff.extract_main_text(df).collect()}
+    # Equal pages count as one; page 2 shares each line with one neighbour only.
+    assert got == {0: ["x"], 1: ["x"], 2: ["a", "y"], 3: ["b", "y"], 4: ["c", "z"], 5: ["Site", "a", "b"], 6: ["Site", "a", "b"], 7: ["Site", "a", "b"]}
+
+
+def test_long_blank_runs_are_encoded_as_the_library_does(monkeypatch):
+    coder, rng = byte_bpe.load_ranks(RANKS), random.Random(3)
+    for text in (" " * 20_000 + "word", "a" + "\n" * 20_000 + " b", "x" + " \n" * 10_000, "\t" * 20_000, "x" + "\u3000" * 20_000 + "y"):
+        assert (coder.encode(text) == coder.library.encode_to_numpy(text)).all()
+    monkeypatch.setattr(byte_bpe, "_LONG_RUN", re.compile(byte_bpe._LONG_RUN.pattern.replace(str(byte_bpe.LONG_BLANK), "3")))
+    monkeypatch.setattr(byte_bpe, "LONG_BLANK", 3)
+    for _ in range(3000):
+        text = "".join(rng.choice([" ", "\n", "\t", "\x1c", "\xa0", "a", "'s", "1", "."]) for _ in range(rng.randint(0, 25)))
+        assert coder.encode(text).tolist() == coder.library.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("character", [" ", "\n"])
+def test_five_million_blanks_round_trip(character):
+    coder, text = byte_bpe.load_ranks(RANKS), "start" + character * 5_000_000 + "end"
+    assert coder.decode(coder.encode(text)).decode() == text
 
 
 def test_longest_common_subsequence():
@@ -251,6 +293,18 @@ def test_language_model_scores(spark, odd, odd_rows):
     assert got[33].score > 1.2 * got[33].base_score
 
 
+def test_repeated_and_missing_ids_are_scored_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(attention_lm, "FREQUENT_WORDS", 50)
+    training = spark.createDataFrame([(i, prose(i, 120)) for i in range(60)], "doc_id long, text string")
+    texts = [prose(1, 9), prose(2, 20), prose(3, 5) + " unseen"]
+    once = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = spark.createDataFrame([(7, texts[0]), (7, texts[0]), (7, texts[1]), (None, texts[2])], "doc_id long, text string")
+    alone = {r.doc_id: tuple(r)[1:5] for r in attention_lm.score_texts(once, training, RANKS).collect()}
+    found = sorted((tuple(r)[:5] for r in attention_lm.score_texts(rows, training, RANKS).collect()), key=lambda r: (r[0] is None, r[1]))
+    assert found == [(7, *map(pytest.approx, alone[0])), (7, *map(pytest.approx, alone[0])), (7, *map(pytest.approx, alone[1])), (None, *map(pytest.approx, alone[2]))]
+    assert attention_lm.score_texts(rows.limit(0), training, RANKS).count() == 0
+
+
 def test_rare_words_count_in_the_language_model_score(spark, monkeypatch):
     training = spark.createDataFrame([(i, prose(i, 120)) for i in range(60)], "doc_id long, text string")
     few = spark.createDataFrame([(i, prose(i, 40) + " unseen") for i in range(50, 70)], "doc_id long, text string")

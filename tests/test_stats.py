@@ -1,5 +1,7 @@
 """Statistical and graph analyses against brute-force computations of the same quantities."""
 
+import datetime as dt
+import hashlib
 import math
 import re
 
@@ -127,6 +129,23 @@ def test_sale_model_auc_on_held_out_ids(spark):
     assert stats.roc_auc(scored) >= 0.6
 
 
+def test_sale_model_takes_blank_categories(spark):
+    """Made-up listings, half of them with a blank type or none, every third one pending after ten days."""
+    rows = []
+    for i in range(60):
+        kind = ("CONDO", "", "LOT", None)[i % 4]
+        home = (kind, "Oaks" if i % 5 else "", 100000 + i, 100000, 900 + i, 2, 1, i % 7)
+        rows.append((str(i), dt.date(2025, 1, 1), "FOR_SALE", *home))
+        rows.append((str(i), dt.date(2025, 1, 11), "FOR_SALE" if i % 3 else "PENDING", *home))
+    rows.append(("last", dt.date(2025, 6, 1), "SOLD", "CONDO", "Oaks", 1, 1, 1, 1, 1, 1))
+    history = spark.createDataFrame(rows, "source_property_id string, snapshot_date date, listing_status string, property_type string, "
+                                          "vegas_district string, price int, value_estimate int, living_area int, bedrooms int, "
+                                          "bathrooms int, days_on_site int")
+    got = {r["source_property_id"]: r for r in stats.sale_within_60_days_model(history).collect()}
+    assert set(got) == {str(i) for i in range(60) if hashlib.md5(str(i).encode()).hexdigest()[0] in "cdef"}
+    assert all(r["label"] == (int(i) % 3 == 0) and 0 <= r["probability"] <= 1 for i, r in got.items())
+
+
 def test_address_standardization_examples(spark):
     # Made-up addresses for the test.
     rows = [("12  oak street, unit 4, las vegas, nv 89101-1234",), ("12 Oak St, Unit 4, Las Vegas, NV 89101",),

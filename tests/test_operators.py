@@ -1,5 +1,6 @@
 """Generic operators against brute-force answers on small rows with ties, NULLs and skew."""
 
+import os
 import random
 import statistics
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snapfold.operators.calendar import calendar_extended, date_spine
 from snapfold.operators.graph import connected_components
-from snapfold.operators.latest import Desc, latest_per_key
+from snapfold.operators.latest import Desc, latest_by_partition, latest_per_key
 from snapfold.operators.quality import source_freshness
 from snapfold.operators.quantiles import exact_median
 
@@ -40,6 +41,19 @@ def test_latest_per_key_orders_and_nulls(spark):
     assert nulls_first["j"] == (None, 3) and nulls_first["k"] == (2, 5)
 
 
+def test_latest_by_partition_needs_one_shuffle_up_to_the_write(spark, scratch):
+    rows = [(f"{d}-{i % 40}" if i % 40 else None, d if i % 40 else None, i) for d in range(6) for i in range(200)]
+    newest = latest_by_partition(spark.createDataFrame(rows, "k string, day int, v int"), "day", 2, "k", ["v"])
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    newest.write.partitionBy("day").parquet(f"{scratch}/t")
+    files = [[f for f in names if f.endswith(".parquet")] for folder, _, names in os.walk(f"{scratch}/t") if "day=" in folder]
+    assert len(files) == 7 and all(len(f) <= 2 for f in files)
+    best = {}
+    for k, day, v in rows:
+        best[k, day] = max(v, best.get((k, day), v))
+    assert {(r.k, r.day): r.v for r in spark.read.parquet(f"{scratch}/t").collect()} == best
+
+
 def test_date_spine_and_calendar(spark):
     import datetime as dt
     df = spark.createDataFrame([(dt.date(2024, 2, 27),), (dt.date(2024, 3, 1),), (None,)], "d date")

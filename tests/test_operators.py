@@ -7,6 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from snapfold.operators.calendar import calendar_extended, date_spine
+from snapfold.operators.classify import keyword_classify
 from snapfold.operators.graph import connected_components
 from snapfold.operators.latest import Desc, latest_by_partition, latest_per_key
 from snapfold.operators.quality import source_freshness
@@ -54,6 +55,16 @@ def test_latest_by_partition_needs_one_shuffle_up_to_the_write(spark, scratch):
     assert {(r.k, r.day): r.v for r in spark.read.parquet(f"{scratch}/t").collect()} == best
 
 
+def test_keywords_are_looked_up_in_text_lowered_once(spark):
+    rules = spark.createDataFrame([("oak", "Oaks", 2), ("pine", "Pines", 1), ("elm", "Elms", 3)], "keyword string, district string, priority int")
+    texts = spark.range(4).select(F.element_at(F.array(F.lit("1 OAK Pine Rd"), F.lit("2 Elm St"), F.lit("3 Ash Ct"), F.lit(None)),
+                                               (F.col("id") + 1).cast("int")).alias("t"))
+    found = keyword_classify(texts, F.col("t"), rules, "district")
+    assert found.columns == ["t", "district"]
+    assert {r.t: r.district for r in found.collect()} == {"1 OAK Pine Rd": "Pines", "2 Elm St": "Elms", "3 Ash Ct": None, None: None}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+
+
 def test_date_spine_and_calendar(spark):
     import datetime as dt
     df = spark.createDataFrame([(dt.date(2024, 2, 27),), (dt.date(2024, 3, 1),), (None,)], "d date")

@@ -330,6 +330,19 @@ def test_language_model_learns_from_documents_outside_its_first_sample(spark, mo
     assert model.spell(few[:1])[0][0].mean() > start.spell(few[:1])[0][0].mean() + 0.1
 
 
+def test_language_model_gradient_matches_small_changes_of_the_weights():
+    rng = np.random.default_rng(3)
+    windows = attention_lm.cut_windows([np.concatenate([[0], rng.integers(0, 1024, n), [0]]) for n in (0, 5, 70, 200)])
+    model = attention_lm.CausalAttention()
+    for name, slope in model._gradient(windows).items():
+        length, start, losses = np.linalg.norm(slope), model.p[name], []
+        for step in (-0.05, 0.05):
+            model.p[name] = start + np.float32(step / length) * slope
+            losses.append(-model.log_probabilities(windows).mean(dtype=float))
+        model.p[name] = start
+        assert (losses[1] - losses[0]) / 0.1 == pytest.approx(length, rel=0.02), name
+
+
 def test_held_out_split_is_the_crc_of_the_id(spark):
     rows = spark.range(50).select("id", jobs.id_remainder(10, "id").alias("r")).collect()
     assert all(r.r == zlib.crc32(str(r.id).encode()) % 10 for r in rows)

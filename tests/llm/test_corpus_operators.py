@@ -78,6 +78,22 @@ def test_token_files_give_back_what_the_tokenizer_made(spark, odd, odd_rows):
     assert [(r.doc_id, r.start, r.ids) for r in one] == [(15, found[15].start, found[15].ids)]
 
 
+def test_token_files_encode_a_word_once_whatever_mark_follows(monkeypatch):
+    encoder, encoded = token_files.WordEncoder(jobs.tokenizer_file("byte_bpe_50k.json")), []
+    encode_words = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    encoder.encode([" harbour, harbour. harbour", "the harbour! (harbour)", " harbour; harbour?"])
+    assert sorted(w for w in encoded if "harbour" in w) == [" (harbour", " harbour"]
+
+
+def test_words_encoded_apart_equal_the_whole_text():
+    encoder, rng = token_files.WordEncoder(jobs.tokenizer_file("byte_bpe_50k.json")), random.Random(8)
+    letters = "ab '\n\t srevlt19é漢\u00a0\u3000\u2003\x85\u2028 \x1c\x00.,-_()…²Z\r🙂"
+    batch = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(5000)] + ["a<|endoftext|> b"]
+    whole = encoder.library.encode_batch_fast(batch, add_special_tokens=False)
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(batch)] == [w.ids for w in whole]
+
+
 def test_word_hashes_tell_words_apart():
     texts = ["One two\tONE", "", None, "éa\x0bb", "last"]
     hashes, counts = common.word_hashes(*common.text_bytes(pa.array(texts)))
